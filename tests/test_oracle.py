@@ -1,0 +1,74 @@
+"""Every query with reference SQL returns the same rows as DuckDB on the test tables."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from tests.helpers import assert_same_rows, duck_rows
+from tillroll.operators import cleaning, metrics, ranking, rfm, series
+from tillroll.plans import jobs
+
+CASES = {
+    "parse_decimal_comma": (jobs.parse_decimal_comma, cleaning.PARSE_DECIMAL_COMMA_SQL),
+    "parse_quantity": (jobs.parse_quantity, cleaning.PARSE_QUANTITY_SQL),
+    "parse_invoice_ts": (jobs.parse_invoice_ts, cleaning.PARSE_INVOICE_TS_SQL),
+    "drop_cancellations": (jobs.drop_cancellations, cleaning.DROP_CANCELLATIONS_SQL),
+    "drop_incomplete": (jobs.drop_incomplete, cleaning.DROP_INCOMPLETE_SQL),
+    "keep_positive": (jobs.keep_positive, cleaning.KEEP_POSITIVE_SQL),
+    "line_total": (jobs.line_total, cleaning.LINE_TOTAL_SQL),
+    "dedup_lines": (jobs.dedup_lines, cleaning.DEDUP_LINES_SQL),
+    "cleaning_funnel": (jobs.cleaning_funnel, cleaning.CLEANING_FUNNEL_SQL),
+    "clean_sales": (jobs.clean_sales, cleaning.CLEAN_SALES_SQL),
+    "export_parquet": (jobs.export_parquet, cleaning.CLEAN_SALES_SQL),
+    "global_kpis": (jobs.global_kpis, metrics.GLOBAL_KPIS_SQL),
+    "avg_order_value": (jobs.avg_order_value, metrics.AVG_ORDER_VALUE_SQL),
+    "monthly_revenue": (jobs.monthly_revenue, metrics.MONTHLY_REVENUE_SQL),
+    "weekday_revenue": (jobs.weekday_revenue, metrics.WEEKDAY_REVENUE_SQL),
+    "latest_sale_ts": (jobs.latest_sale_ts, metrics.LATEST_SALE_TS_SQL),
+    "monthly_revenue_by_country": (jobs.monthly_revenue_by_country, metrics.MONTHLY_REVENUE_BY_COUNTRY_SQL),
+    "top_products_by_revenue": (jobs.top_products_by_revenue, ranking.TOP_PRODUCTS_BY_REVENUE_SQL),
+    "top_products_by_quantity": (jobs.top_products_by_quantity, ranking.TOP_PRODUCTS_BY_QUANTITY_SQL),
+    "top_customers": (jobs.top_customers, ranking.TOP_CUSTOMERS_SQL),
+    "revenue_by_country": (jobs.revenue_by_country, ranking.REVENUE_BY_COUNTRY_SQL),
+    "top_products_by_country": (jobs.top_products_by_country, ranking.TOP_PRODUCTS_BY_COUNTRY_SQL),
+    "rfm_metrics": (jobs.rfm_metrics, rfm.RFM_METRICS_SQL),
+    "rfm_scores": (jobs.rfm_scores, rfm.RFM_SCORES_SQL),
+    "rfm_segments": (jobs.rfm_segments, rfm.RFM_SEGMENTS_SQL),
+    "segment_summary": (jobs.segment_summary, rfm.SEGMENT_SUMMARY_SQL),
+    "segment_revenue_by_country": (jobs.segment_revenue_by_country, rfm.SEGMENT_REVENUE_BY_COUNTRY_SQL),
+    "monthly_series": (jobs.monthly_series, series.MONTHLY_SERIES_SQL),
+    "top_products_series": (jobs.top_products_series, series.TOP_PRODUCTS_SERIES_SQL),
+    "top_countries_series": (jobs.top_countries_series, series.TOP_COUNTRIES_SERIES_SQL),
+    "segment_distribution": (jobs.segment_distribution, series.SEGMENT_DISTRIBUTION_SQL),
+}
+
+
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, data_dir, table_set, name):
+    job, sql = CASES[name]
+    tables = os.path.join(data_dir, table_set)
+    assert_same_rows(job(spark, tables).collect(), duck_rows(sql, tables))
+
+
+def test_report_series_matches_reference_sql(spark, data_dir):
+    from tillroll.operators.series import REPORT_SERIES_SQL
+
+    tables = os.path.join(data_dir, "odd")
+    assert_same_rows(jobs.report_series(spark, tables).collect(), duck_rows(REPORT_SERIES_SQL, tables))
+
+
+def test_sales_report_manifest_matches_reference_sql(spark, data_dir):
+    from tillroll.plans.report import SALES_REPORT_MANIFEST_SQL
+
+    tables = os.path.join(data_dir, "sf0.001")
+    assert_same_rows(jobs.sales_report(spark, tables).collect(), duck_rows(SALES_REPORT_MANIFEST_SQL, tables))
+
+
+@pytest.mark.parametrize("name", ["clean_sales", "rfm_segments", "top_products_by_country", "global_kpis"])
+def test_matches_reference_sql_at_sf001(spark, data_dir, name):
+    job, sql = CASES[name]
+    tables = os.path.join(data_dir, "sf0.01")
+    assert_same_rows(job(spark, tables).collect(), duck_rows(sql, tables))

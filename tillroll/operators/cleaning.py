@@ -37,27 +37,27 @@ from tillroll.schema import CLEAN_COLUMNS, RAW_COLUMNS, TEXT_RENAMES
 TYPED_INVOICE_LINES_SQL = r"""
 SELECT *,
   TRY_CAST(NULLIF(regexp_extract(trim(Quantity), '^([+-]?[0-9]+)([.][0-9]+)?$', 1), '') AS INTEGER)
-    AS quantity,
+    AS q_,
   CASE WHEN regexp_full_match(trim(replace(UnitPrice, ',', '.')),
                               '[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?')
-       THEN TRY_CAST(trim(replace(UnitPrice, ',', '.')) AS DECIMAL(18,4)) END AS unit_price,
+       THEN TRY_CAST(trim(replace(UnitPrice, ',', '.')) AS DECIMAL(18,4)) END AS p_,
   CASE WHEN regexp_full_match(InvoiceDate, '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}')
-       THEN try_strptime(InvoiceDate, '%d/%m/%Y %H:%M') END AS invoice_ts
+       THEN try_strptime(InvoiceDate, '%d/%m/%Y %H:%M') END AS ts_
 FROM invoice_lines
 """
 
 #: The nine typed columns of every raw line, without filtering.
 TYPED_COLUMNS_SQL = """
   InvoiceNo AS invoice_no, StockCode AS stock_code, Description AS description,
-  quantity, invoice_ts, unit_price, CustomerID AS customer_id, Country AS country,
-  CAST(round(quantity * unit_price, 2) AS DECIMAL(18,2)) AS line_total
+  q_ AS quantity, ts_ AS invoice_ts, p_ AS unit_price, CustomerID AS customer_id, Country AS country,
+  CAST(round(q_ * p_, 2) AS DECIMAL(18,2)) AS line_total
 """
 
 #: Condition a raw line must meet to stay in the clean table.
 KEEP_CONDITION_SQL = """
   NOT coalesce(starts_with(InvoiceNo, 'C'), false)
   AND CustomerID IS NOT NULL AND Description IS NOT NULL
-  AND quantity > 0 AND unit_price > 0
+  AND q_ > 0 AND p_ > 0
 """
 
 #: The clean sales table.
@@ -77,21 +77,21 @@ def with_clean_sales(select_sql: str) -> str:
 #: Raw lines with the parsed unit price.
 PARSE_DECIMAL_COMMA_SQL = f"""
 SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country,
-       unit_price
+       p_ AS unit_price
 FROM ({TYPED_INVOICE_LINES_SQL})
 """
 
 #: Raw lines with the parsed quantity.
 PARSE_QUANTITY_SQL = f"""
 SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country,
-       quantity
+       q_ AS quantity
 FROM ({TYPED_INVOICE_LINES_SQL})
 """
 
 #: Raw lines with the parsed invoice timestamp.
 PARSE_INVOICE_TS_SQL = f"""
 SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country,
-       invoice_ts
+       ts_ AS invoice_ts
 FROM ({TYPED_INVOICE_LINES_SQL})
 """
 
@@ -108,15 +108,15 @@ SELECT * FROM invoice_lines WHERE CustomerID IS NOT NULL AND Description IS NOT
 #: Raw lines with positive parsed quantity and price.
 KEEP_POSITIVE_SQL = f"""
 SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country,
-       quantity, unit_price
+       q_ AS quantity, p_ AS unit_price
 FROM ({TYPED_INVOICE_LINES_SQL})
-WHERE quantity > 0 AND unit_price > 0
+WHERE q_ > 0 AND p_ > 0
 """
 
 #: Raw lines with parsed values and the rounded line total.
 LINE_TOTAL_SQL = f"""
 SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country,
-       quantity, unit_price, CAST(round(quantity * unit_price, 2) AS DECIMAL(18,2)) AS line_total
+       q_ AS quantity, p_ AS unit_price, CAST(round(q_ * p_, 2) AS DECIMAL(18,2)) AS line_total
 FROM ({TYPED_INVOICE_LINES_SQL})
 """
 

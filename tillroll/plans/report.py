@@ -38,6 +38,15 @@ EXPORTED_TABLES = (
 #: Parallel Spark jobs used for the exports.
 EXPORT_THREADS = 4
 
+#: DuckDB SQL of the manifest: row counts of the five exported tables.
+SALES_REPORT_MANIFEST_SQL = f"""
+SELECT 'monthly_revenue' AS table_name, count(*)::BIGINT AS row_count FROM ({metrics.MONTHLY_REVENUE_SQL})
+UNION ALL SELECT 'top_products', count(*) FROM ({ranking.TOP_PRODUCTS_BY_REVENUE_SQL})
+UNION ALL SELECT 'top_products_by_country', count(*) FROM ({ranking.TOP_PRODUCTS_BY_COUNTRY_SQL})
+UNION ALL SELECT 'rfm_segments', count(*) FROM ({rfm.RFM_SEGMENTS_SQL})
+UNION ALL SELECT 'revenue_by_country', count(*) FROM ({ranking.REVENUE_BY_COUNTRY_SQL})
+"""
+
 
 @dataclass
 class SalesReport:
