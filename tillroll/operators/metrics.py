@@ -7,9 +7,10 @@ counts are planned by Catalyst as a two-level aggregation keyed on
 (group, value), which spreads a hot group (one dominant customer or
 country) over many tasks instead of one.
 
-The ``approx_*`` variants replace exact distinct counts with HyperLogLog++
-sketches (``approx_count_distinct``): one pass, a few kilobytes of state
-per group, and no Expand or second shuffle, for very large tables.
+The ``approx_*`` variants replace exact distinct counts with HyperLogLog
+sketches (``hll_sketch_agg``, Apache DataSketches): one pass, a compact
+binary sketch per group that merges across tasks, and no Expand or
+second shuffle, for very large tables.
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ from tillroll.functions.calendar import utc_month, utc_weekday_name, utc_year
 from tillroll.functions.money import HALF_UP_MEAN_SQL, half_up_mean, money_mean, money_sum
 from tillroll.operators.cleaning import with_clean_sales
 
-#: Relative standard deviation of the HyperLogLog++ sketches; keeps the
-#: estimates well inside a 5% error band.
-APPROX_RSD = 0.01
+#: log2 of the HyperLogLog sketch buckets: 2^14 buckets give a relative
+#: standard error near 0.8%, well inside a 5% error band, in about 8 KB.
+HLL_LG_K = 14
 
 
 GLOBAL_KPIS_SQL = with_clean_sales(
@@ -143,12 +144,16 @@ def monthly_revenue_by_country(clean: DataFrame) -> DataFrame:
 
 
 def approx_distinct(c: str) -> F.Column:
-    """HyperLogLog++ distinct count of a column, as a long."""
-    return F.approx_count_distinct(c, APPROX_RSD).cast("long")
+    """Aggregate: HyperLogLog estimate of the distinct non-NULL values of a column.
+
+    The sketch is a single binary buffer, so Spark merges it cheaply and the
+    aggregate stays small however many rows or tasks feed it.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, HLL_LG_K)).cast("long")
 
 
 def approx_global_kpis(clean: DataFrame) -> DataFrame:
-    """``global_kpis`` with HyperLogLog++ distinct counts; money stays exact."""
+    """``global_kpis`` with HyperLogLog distinct counts; money stays exact."""
     return clean.agg(
         money_sum("line_total").alias("revenue"),
         approx_distinct("invoice_no").alias("orders"),
@@ -159,7 +164,7 @@ def approx_global_kpis(clean: DataFrame) -> DataFrame:
 
 
 def approx_monthly_orders(clean: DataFrame) -> DataFrame:
-    """``monthly_revenue`` with a HyperLogLog++ order count per month."""
+    """``monthly_revenue`` with a HyperLogLog order count per month."""
     return (
         clean.groupBy(utc_year(F.col("invoice_ts")).alias("year"), utc_month(F.col("invoice_ts")).alias("month"))
         .agg(money_sum("line_total").alias("revenue"), approx_distinct("invoice_no").alias("orders"))

@@ -23,6 +23,11 @@ INVOICE_LINES = "invoice_lines"
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, INVOICE_LINES, spread=True)
+
+
+def _raw_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw table as a direct Parquet scan, which exposes file and row addresses."""
     return read_table(spark, tables_dir, INVOICE_LINES)
 
 
@@ -30,6 +35,11 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_sales(_raw(spark, tables_dir))
 
 
+def _clean_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean table written once to the checkpoint root, for jobs that read it repeatedly."""
+    return report.write_clean_once(_raw(spark, tables_dir), scratch_dir(spark, "clean"))
+
+
 # --- cleaning -------------------------------------------------------------
 
 
@@ -153,28 +163,28 @@ def top_products_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rfm_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rfm.rfm_metrics(_clean(spark, tables_dir))
+    return rfm.rfm_metrics(_clean_once(spark, tables_dir))
 
 
 def rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rfm.rfm_scores(_clean(spark, tables_dir))
+    return rfm.rfm_scores(_clean_once(spark, tables_dir))
 
 
 def rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rfm.rfm_segments(_clean(spark, tables_dir))
+    return rfm.rfm_segments(_clean_once(spark, tables_dir))
 
 
 def segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rfm.segment_summary(rfm.rfm_segments(_clean(spark, tables_dir)))
+    return rfm.segment_summary(rfm.rfm_segments(_clean_once(spark, tables_dir)))
 
 
 def segment_revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = _clean(spark, tables_dir)
+    clean = _clean_once(spark, tables_dir)
     return rfm.segment_revenue_by_country(clean, rfm.rfm_segments(clean))
 
 
 def approx_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rfm.approx_rfm_scores(_clean(spark, tables_dir))
+    return rfm.approx_rfm_scores(_clean_once(spark, tables_dir))
 
 
 # --- chart tables ---------------------------------------------------------
@@ -193,7 +203,7 @@ def top_countries_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def segment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return series.segment_distribution(rfm.rfm_segments(_clean(spark, tables_dir)))
+    return series.segment_distribution(rfm.rfm_segments(_clean_once(spark, tables_dir)))
 
 
 # --- whole report ---------------------------------------------------------
@@ -215,13 +225,13 @@ def report_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _sample_batches(_raw(spark, tables_dir), batches=12, size=200, seed=42)
+    return _sample_batches(_raw_scan(spark, tables_dir), batches=12, size=200, seed=42)
 
 
 def write_csv_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    batches = _sample_batches(_raw(spark, tables_dir), batches=12, size=200, seed=42)
+    batches = _sample_batches(_raw_scan(spark, tables_dir), batches=12, size=200, seed=42)
     return _write_csv_batches(batches, scratch_dir(spark, "csv-batches"))
 
 
 def stream_feed_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.stream_feed_chunks(_raw(spark, tables_dir), scratch_dir(spark, "feed"), seed=42)
+    return feed.stream_feed_chunks(_raw_scan(spark, tables_dir), scratch_dir(spark, "feed"), seed=42)

@@ -10,9 +10,31 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from a folder of ``<name>.parquet`` tables."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read table ``name`` from a folder of ``<name>.parquet`` tables.
+
+    With ``spread``, a table stored as fewer splits than the session has
+    cores is spread first (see ``spread_narrow_input``).
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread_narrow_input(df) if spread else df
+
+
+def spread_narrow_input(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame over all cores when it arrives in too few partitions.
+
+    A table written as one large row group or one unsplittable file is read
+    by a single task, and CPU-heavy per-row work (text parsing) would run
+    there serially.  Spreading costs one shuffle of the raw rows; inputs
+    already split at least as many ways as there are cores, as any large
+    table is, are returned unchanged.  The round-robin exchange sorts
+    before partitioning, so a retried task sends every row to the same
+    partition again.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def export_parquet(df: DataFrame, path: str) -> DataFrame:
