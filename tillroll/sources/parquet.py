@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -21,20 +22,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = F
 
 
 def spread_narrow_input(df: DataFrame) -> DataFrame:
-    """Round-robin a DataFrame over all cores when it arrives in too few partitions.
-
-    A table written as one large row group or one unsplittable file is read
-    by a single task, and CPU-heavy per-row work (text parsing) would run
-    there serially.  Spreading costs one shuffle of the raw rows; inputs
-    already split at least as many ways as there are cores, as any large
-    table is, are returned unchanged.  The round-robin exchange sorts
-    before partitioning, so a retried task sends every row to the same
-    partition again.
+    """Spread a Parquet scan over all cores when it arrives in too few partitions.
+
+    A table written as one large row group is read by a single task, and
+    CPU-heavy per-row work after the scan (text parsing) would run there
+    serially.  Such a scan is hash-partitioned on each row's storage
+    address (file path, row index within the file) into twice as many
+    partitions as there are cores: the address is unique and stable, so
+    rows spread evenly, copies of one line land apart, and a retried task
+    sends every row where it went before, with no sort.  A scan already
+    split at least as many ways as there are cores, as any large table is,
+    is returned unchanged.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores)
+    return df.repartition(2 * cores, F.col("_metadata.file_path"), F.col("_metadata.row_index"))
 
 
 def export_parquet(df: DataFrame, path: str) -> DataFrame:
