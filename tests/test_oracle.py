@@ -21,6 +21,7 @@ CASES = {
     "dedup_lines": (jobs.dedup_lines, cleaning.DEDUP_LINES_SQL),
     "cleaning_funnel": (jobs.cleaning_funnel, cleaning.CLEANING_FUNNEL_SQL),
     "clean_sales": (jobs.clean_sales, cleaning.CLEAN_SALES_SQL),
+    "rejects_by_reason": (jobs.rejects_by_reason, cleaning.REJECTS_BY_REASON_SQL),
     "export_parquet": (jobs.export_parquet, cleaning.CLEAN_SALES_SQL),
     "global_kpis": (jobs.global_kpis, metrics.GLOBAL_KPIS_SQL),
     "avg_order_value": (jobs.avg_order_value, metrics.AVG_ORDER_VALUE_SQL),

@@ -135,6 +135,22 @@ SELECT
   (SELECT count(*) FROM ({CLEAN_SALES_SQL}))::BIGINT AS clean_rows
 """
 
+#: Rejected line counts per cleaning rule; the duplicates are the surviving
+#: lines minus the distinct typed lines among them.
+REJECTS_BY_REASON_SQL = f"""
+WITH typed AS ({TYPED_INVOICE_LINES_SQL}),
+flagged AS (
+  SELECT *, CASE WHEN coalesce(starts_with(InvoiceNo, 'C'), false) THEN 'cancelled'
+                 WHEN CustomerID IS NULL OR Description IS NULL THEN 'incomplete'
+                 WHEN NOT coalesce(q_ > 0 AND p_ > 0, false) THEN 'not_positive' END AS reason
+  FROM typed)
+SELECT reason, count(*)::BIGINT AS rows FROM flagged WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL
+SELECT 'duplicate', (SELECT count(*) FROM flagged WHERE reason IS NULL)
+                    - (SELECT count(*) FROM ({CLEAN_SALES_SQL}))
+WHERE (SELECT count(*) FROM flagged WHERE reason IS NULL) > (SELECT count(*) FROM ({CLEAN_SALES_SQL}))
+"""
+
 # ---------------------------------------------------------------------------
 # Single-step operators over raw lines.
 # ---------------------------------------------------------------------------
@@ -319,3 +335,8 @@ def cleaning_rejects(raw: DataFrame, fmt: str = DEFAULT_TS_FORMAT) -> DataFrame:
     ).select(*RAW_COLUMNS, "_dups")
     duplicates = repeat_rows(surplus, "_dups").select(F.lit("duplicate").alias("reason"), *RAW_COLUMNS)
     return rejected.unionByName(duplicates)
+
+
+def rejects_by_reason(rejects: DataFrame) -> DataFrame:
+    """Quarantine health report: number of rejected lines per cleaning rule."""
+    return rejects.groupBy("reason").agg(F.count(F.lit(1)).cast("long").alias("rows")).orderBy(F.desc("rows"), "reason")

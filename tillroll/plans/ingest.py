@@ -25,13 +25,18 @@ def ingest_clean_sales(
     paths_by_encoding: Mapping[str, Iterable[str]],
     out_path: str,
     fmt: str = DEFAULT_TS_FORMAT,
+    funnel_path: str | None = None,
 ) -> IngestResult:
     """Read CSV exports (grouped by encoding), clean them and write the clean table.
 
     The clean table replaces any earlier one at ``out_path``.  The funnel
-    (raw, uncancelled and clean row counts) is returned as a lazy one-row
-    DataFrame over the same files.
+    (raw, uncancelled and clean row counts) is the load-time report: written
+    to ``funnel_path`` when given, and returned as a one-row DataFrame.
     """
     raw = read_sales_csv_by_encoding(spark, {enc: list(p) for enc, p in paths_by_encoding.items()})
     clean_sales(raw, fmt).write.mode("overwrite").parquet(out_path)
-    return IngestResult(clean=spark.read.parquet(out_path), funnel=cleaning_funnel(raw, fmt))
+    funnel = cleaning_funnel(raw, fmt)
+    if funnel_path:
+        funnel.write.mode("overwrite").parquet(funnel_path)
+        funnel = spark.read.parquet(funnel_path)
+    return IngestResult(clean=spark.read.parquet(out_path), funnel=funnel)

@@ -89,6 +89,12 @@ def cleaning_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _export_parquet(cleaning.cleaning_rejects(_raw(spark, tables_dir)), path)
 
 
+def rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected line counts per rule, from the quarantine table written by the cleaning."""
+    path = f"{scratch_dir(spark, 'quarantine')}/cleaning_rejects"
+    return cleaning.rejects_by_reason(_export_parquet(cleaning.cleaning_rejects(_raw(spark, tables_dir)), path))
+
+
 def export_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean table exported twice to one folder (the second replaces the first), read back."""
     path = f"{scratch_dir(spark, 'export')}/clean_sales"
