@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB on the test tables."""
+"""Every query with result SQL returns the same rows in Spark as in DuckDB on the test tables."""
 
 from __future__ import annotations
 
@@ -48,20 +48,20 @@ CASES = {
 
 @pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_dir, table_set, name):
+def test_matches_duckdb_sql(spark, data_dir, table_set, name):
     job, sql = CASES[name]
     tables = os.path.join(data_dir, table_set)
     assert_same_rows(job(spark, tables).collect(), duck_rows(sql, tables))
 
 
-def test_report_series_matches_reference_sql(spark, data_dir):
+def test_report_series_matches_duckdb_sql(spark, data_dir):
     from tillroll.operators.series import REPORT_SERIES_SQL
 
     tables = os.path.join(data_dir, "odd")
     assert_same_rows(jobs.report_series(spark, tables).collect(), duck_rows(REPORT_SERIES_SQL, tables))
 
 
-def test_sales_report_manifest_matches_reference_sql(spark, data_dir):
+def test_sales_report_manifest_matches_duckdb_sql(spark, data_dir):
     from tillroll.plans.report import SALES_REPORT_MANIFEST_SQL
 
     tables = os.path.join(data_dir, "sf0.001")
@@ -69,7 +69,7 @@ def test_sales_report_manifest_matches_reference_sql(spark, data_dir):
 
 
 @pytest.mark.parametrize("name", ["clean_sales", "rfm_segments", "top_products_by_country", "global_kpis"])
-def test_matches_reference_sql_at_sf001(spark, data_dir, name):
+def test_matches_duckdb_sql_at_sf001(spark, data_dir, name):
     job, sql = CASES[name]
     tables = os.path.join(data_dir, "sf0.01")
     assert_same_rows(job(spark, tables).collect(), duck_rows(sql, tables))

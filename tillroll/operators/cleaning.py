@@ -30,7 +30,7 @@ from tillroll.operators.multiset import repeat_rows
 from tillroll.schema import CLEAN_COLUMNS, RAW_COLUMNS, TEXT_RENAMES
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over a view named ``invoice_lines``.
+# DuckDB SQL stating each result, over a view named ``invoice_lines``.
 # ---------------------------------------------------------------------------
 
 #: Raw lines with the three parsed values added, nothing filtered.
