@@ -30,12 +30,13 @@ def spread_narrow_input(df: DataFrame) -> DataFrame:
     address (file path, row index within the file) into twice as many
     partitions as there are cores: the address is unique and stable, so
     rows spread evenly, copies of one line land apart, and a retried task
-    sends every row where it went before, with no sort.  A scan already
-    split at least as many ways as there are cores, as any large table is,
-    is returned unchanged.
+    sends every row where it went before, with no sort.  Only a scan that
+    would keep at most half the cores busy is spread; a large table, split
+    into ~128 MB pieces, has far more splits than any cluster has cores
+    and is returned unchanged.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if 2 * df.rdd.getNumPartitions() > cores:
         return df
     return df.repartition(2 * cores, F.col("_metadata.file_path"), F.col("_metadata.row_index"))
 
