@@ -89,3 +89,16 @@ def test_approximate_rfm_scores_track_the_exact_ones(raw):
         assert far == 0, c
     mean_gap = both.agg(F.avg(F.abs(F.col("m_score") - F.col("a_m_score")))).first()[0]
     assert mean_gap < 0.2
+
+
+def test_explicit_as_of_shifts_every_recency_equally(raw):
+    import datetime as dt
+
+    clean = cleaning.clean_sales(raw)
+    latest = metrics.latest_sale_ts(clean).first().latest_ts
+    later = dt.datetime(latest.year + 1, 1, 1, 12, 0)
+    shift = (later.date() - latest.date()).days
+    default = rfm.rfm_metrics(clean).select("customer_id", F.col("recency").alias("r0"))
+    moved = rfm.rfm_metrics(clean, as_of=later).select("customer_id", F.col("recency").alias("r1"))
+    diffs = default.join(moved, "customer_id").select((F.col("r1") - F.col("r0")).alias("d")).distinct().collect()
+    assert {r.d for r in diffs} <= {shift, None}

@@ -16,15 +16,21 @@ def repeat_rows(df: DataFrame, count_col: str, chunk: int = DEFAULT_CHUNK) -> Da
     table, must not be expanded by a single task.  Each row first becomes
     ``ceil(count / chunk)`` small chunk descriptors; those are hash-spread
     over the cluster and only then expanded, so no task emits more than
-    ``chunk`` copies of one row per descriptor.
+    ``chunk`` copies of one row per descriptor.  The spread uses an explicit
+    partition count: descriptors are tiny, and a size-based adaptive
+    coalesce would otherwise put them all back into one task.
     """
     others = [c for c in df.columns if c != count_col]
     n = F.col(count_col).cast("long")
+    partitions = max(
+        int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+        df.sparkSession.sparkContext.defaultParallelism,
+    )
     chunks = (
         df.filter(n > 0)
         .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(n / chunk) - 1)))
         .withColumn("_copies", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk))
-        .repartition("_chunk", *others)
+        .repartition(partitions, "_chunk", *others)
     )
     return chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))).select(
         *others
