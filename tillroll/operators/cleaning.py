@@ -14,7 +14,7 @@ map-side partial aggregation, which also absorbs large groups of copies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import rounded_line_total
@@ -251,7 +251,8 @@ def clean_sales(raw: DataFrame, fmt: str = DEFAULT_TS_FORMAT) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _reject_reason(fmt: str):
+def _reject_reason() -> Column:
+    """The first cleaning rule a raw line fails, or NULL when it survives."""
     quantity = parse_quantity("Quantity")
     unit_price = parse_decimal_comma("UnitPrice")
     positive = F.coalesce((quantity > 0) & (unit_price > 0), F.lit(False))
@@ -265,11 +266,12 @@ def _reject_reason(fmt: str):
 def cleaning_funnel(raw: DataFrame, fmt: str = DEFAULT_TS_FORMAT) -> DataFrame:
     """One row: ``raw_rows``, ``uncancelled_rows`` and ``clean_rows``.
 
-    A single pass: rows are grouped by their typed values (rejected rows all
-    fall into one of two NULL-keyed groups), so each surviving group counts
-    once as a clean row while the raw counts sum the group sizes.
+    A single pass: surviving rows are grouped by their typed values and
+    rejected rows by their reason alone (one group per rule), so each
+    surviving group counts once as a clean row while the raw counts sum the
+    group sizes.
     """
-    reason = _reject_reason(fmt)
+    reason = _reject_reason()
     flagged = raw.withColumn("_reason", reason)
     survives = F.col("_reason").isNull()
     keyed = flagged.select(
@@ -304,30 +306,23 @@ def cleaning_rejects(raw: DataFrame, fmt: str = DEFAULT_TS_FORMAT) -> DataFrame:
     spellings of each typed group are ranked, and the surplus copies are
     regenerated with ``repeat_rows``.
     """
-    flagged = raw.select(*RAW_COLUMNS).withColumn("reason", _reject_reason(fmt))
+    flagged = raw.select(*RAW_COLUMNS).withColumn("reason", _reject_reason())
     rejected = flagged.filter(F.col("reason").isNotNull()).select("reason", *RAW_COLUMNS)
 
     survivors = flagged.filter(F.col("reason").isNull()).select(*RAW_COLUMNS)
     spellings = survivors.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    keyed = spellings.select(
-        *RAW_COLUMNS,
-        "_n",
-        *[
-            c.alias(f"_k{i}")
-            for i, c in enumerate(
-                [
-                    F.col("InvoiceNo"),
-                    F.col("StockCode"),
-                    F.col("Description"),
-                    F.col("CustomerID"),
-                    F.col("Country"),
-                    parse_quantity("Quantity"),
-                    parse_decimal_comma("UnitPrice"),
-                    parse_invoice_ts("InvoiceDate", fmt),
-                ]
-            )
-        ],
-    )
+    # The typed value of each spelling: text columns as they are, parsed numbers and date.
+    typed_key = [
+        F.col("InvoiceNo"),
+        F.col("StockCode"),
+        F.col("Description"),
+        F.col("CustomerID"),
+        F.col("Country"),
+        parse_quantity("Quantity"),
+        parse_decimal_comma("UnitPrice"),
+        parse_invoice_ts("InvoiceDate", fmt),
+    ]
+    keyed = spellings.select(*RAW_COLUMNS, "_n", *[c.alias(f"_k{i}") for i, c in enumerate(typed_key)])
     keys = [c for c in keyed.columns if c.startswith("_k")]
     first = Window.partitionBy(*keys).orderBy(*[F.asc_nulls_first(c) for c in RAW_COLUMNS])
     surplus = keyed.withColumn(
@@ -339,4 +334,5 @@ def cleaning_rejects(raw: DataFrame, fmt: str = DEFAULT_TS_FORMAT) -> DataFrame:
 
 def rejects_by_reason(rejects: DataFrame) -> DataFrame:
     """Quarantine health report: number of rejected lines per cleaning rule."""
-    return rejects.groupBy("reason").agg(F.count(F.lit(1)).cast("long").alias("rows")).orderBy(F.desc("rows"), "reason")
+    counts = rejects.groupBy("reason").agg(F.count(F.lit(1)).cast("long").alias("rows"))
+    return counts.orderBy(F.desc("rows"), "reason")
