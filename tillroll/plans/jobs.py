@@ -36,7 +36,11 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _clean_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean table written once to the checkpoint root, for jobs that read it repeatedly."""
+    """The clean table written once to the checkpoint root, for jobs that read it more than once.
+
+    The RFM operators need no such copy: they materialise their own
+    per-customer table and read the lines once.
+    """
     return report.write_clean_once(_raw(spark, tables_dir), scratch_dir(spark, "clean"))
 
 
@@ -169,19 +173,19 @@ def top_products_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rfm_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rfm.rfm_metrics(_clean_once(spark, tables_dir))
+    return rfm.rfm_metrics(_clean(spark, tables_dir))
 
 
 def rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rfm.rfm_scores(_clean_once(spark, tables_dir))
+    return rfm.rfm_scores(_clean(spark, tables_dir))
 
 
 def rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rfm.rfm_segments(_clean_once(spark, tables_dir))
+    return rfm.rfm_segments(_clean(spark, tables_dir))
 
 
 def segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rfm.segment_summary(rfm.rfm_segments(_clean_once(spark, tables_dir)))
+    return rfm.segment_summary(rfm.rfm_segments(_clean(spark, tables_dir)))
 
 
 def segment_revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,7 +194,7 @@ def segment_revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def approx_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rfm.approx_rfm_scores(_clean_once(spark, tables_dir))
+    return rfm.approx_rfm_scores(_clean(spark, tables_dir))
 
 
 # --- chart tables ---------------------------------------------------------
@@ -209,7 +213,7 @@ def top_countries_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def segment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return series.segment_distribution(rfm.rfm_segments(_clean_once(spark, tables_dir)))
+    return series.segment_distribution(rfm.rfm_segments(_clean(spark, tables_dir)))
 
 
 # --- whole report ---------------------------------------------------------
