@@ -61,6 +61,12 @@ def publish(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not publish {source} as {target}")
 
 
+def set_modification_time(spark: SparkSession, path: str, epoch_millis: int) -> None:
+    """Set a file's modification time; file stream sources read older files first."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.setTimes(hpath, int(epoch_millis), -1)
+
+
 def remove_own_dir(spark: SparkSession, folder: str) -> None:
     """Recursively delete a folder this library created earlier in the same run."""
     fs, hpath = _fs_and_path(spark, folder)
