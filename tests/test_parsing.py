@@ -64,7 +64,9 @@ def test_timestamps_do_not_follow_the_session_zone(spark):
     assert seconds == int(dt.datetime(2011, 1, 3, 8, 26, tzinfo=dt.timezone.utc).timestamp())
 
 
-@pytest.mark.parametrize("text, expected", [("C1001", True), ("c1001", False), ("A1001", False), (" C1", False), (None, False)])
+@pytest.mark.parametrize(
+    "text, expected", [("C1001", True), ("c1001", False), ("A1001", False), (" C1", False), (None, False)]
+)
 def test_cancellation_prefix(spark, text, expected):
     assert one_column(spark, [text]).select(is_cancellation("v")).first()[0] is expected
 
@@ -76,10 +78,13 @@ def test_line_total_rounds_half_up(spark):
 
 
 def test_half_up_mean_is_exact(spark):
-    # Exact halves round away from zero: 0.025 -> 0.03 and -0.025 -> -0.03.
-    df = spark.createDataFrame([(D("2.00"), 4), (D("0.10"), 4), (D("-0.10"), 4), (D("0.01"), 2)], "t decimal(38,2), n long")
+    # Exact halves round away from zero: 0.025 -> 0.03 and -0.025 -> -0.03.  The last
+    # mean, 10000.00 / 2000001 = 0.0049999975, is below half a penny by less than
+    # 10^-6 and must round down, which a six-place decimal division would not.
+    cases = [(D("2.00"), 4), (D("0.10"), 4), (D("-0.10"), 4), (D("0.01"), 2), (D("10000.00"), 2000001)]
+    df = spark.createDataFrame(cases, "t decimal(38,2), n long")
     got = [r[0] for r in df.select(half_up_mean(F.col("t"), F.col("n"))).collect()]
-    assert got == [D("0.50"), D("0.03"), D("-0.03"), D("0.01")]
+    assert got == [D("0.50"), D("0.03"), D("-0.03"), D("0.01"), D("0.00")]
 
 
 def test_empty_input_gives_zero_counts_and_null_amounts(spark):

@@ -31,7 +31,8 @@ def test_scans_read_only_needed_columns(spark, tables):
 
 
 @pytest.mark.parametrize(
-    "name", ["clean_sales", "global_kpis", "monthly_revenue", "top_products_by_country", "revenue_by_country", "rfm_metrics"]
+    "name",
+    ["clean_sales", "global_kpis", "monthly_revenue", "top_products_by_country", "revenue_by_country", "rfm_metrics"],
 )
 def test_no_python_evaluation(spark, tables, name):
     text = plan(getattr(jobs, name)(spark, tables))

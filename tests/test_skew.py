@@ -28,7 +28,8 @@ def skewed_lines(n: int = 3000):
             rows.append((f"8{i:05d}", f"S{i % 40}", f"ITEM {i % 40}", str(1 + i % 7), "07/06/2023 11:00",
                          f"{1 + i % 9},25", "2", "France"))
         else:
-            rows.append((f"7{i:05d}", f"S{i % 60}", f"ITEM {i % 60}", str(1 + i % 5), f"{1 + i % 28:02d}/0{1 + i % 9}/2024 09:30",
+            day = f"{1 + i % 28:02d}/0{1 + i % 9}/2024 09:30"
+            rows.append((f"7{i:05d}", f"S{i % 60}", f"ITEM {i % 60}", str(1 + i % 5), day,
                          f"{i % 11},10", str(10 + i % 97), ["Spain", "Italy", None][i % 3]))
     return rows
 
