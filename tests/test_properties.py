@@ -102,3 +102,13 @@ def test_explicit_as_of_shifts_every_recency_equally(raw):
     moved = rfm.rfm_metrics(clean, as_of=later).select("customer_id", F.col("recency").alias("r1"))
     diffs = default.join(moved, "customer_id").select((F.col("r1") - F.col("r0")).alias("d")).distinct().collect()
     assert {r.d for r in diffs} <= {shift, None}
+
+
+def test_rfm_on_invoice_totals_equals_rfm_on_lines(raw):
+    clean = cleaning.clean_sales(raw)
+    totals = rfm.invoice_totals(clean)
+    assert as_set(rfm.rfm_segments(totals)) == as_set(rfm.rfm_segments(clean))
+    segments = rfm.rfm_segments(clean)
+    assert as_set(rfm.segment_revenue_by_country(totals, segments)) == as_set(
+        rfm.segment_revenue_by_country(clean, segments)
+    )

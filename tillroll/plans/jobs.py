@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.config import scratch_dir
+from tillroll.config import checkpoint_root, scratch_dir
 from tillroll.operators import cleaning, metrics, ranking, rfm, series
 from tillroll.operators.sampling import sample_batches as _sample_batches
 from tillroll.plans import feed, report
@@ -35,15 +35,6 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_sales(_raw(spark, tables_dir))
 
 
-def _clean_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean table written once to the checkpoint root, for jobs that read it more than once.
-
-    The RFM operators need no such copy: they materialise their own
-    per-customer table and read the lines once.
-    """
-    return report.write_clean_once(_raw(spark, tables_dir), scratch_dir(spark, "clean"))
-
-
 # --- cleaning -------------------------------------------------------------
 
 
@@ -189,8 +180,10 @@ def segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def segment_revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = _clean_once(spark, tables_dir)
-    return rfm.segment_revenue_by_country(clean, rfm.rfm_segments(clean))
+    """Segments and the country split both read per-invoice totals, materialised once."""
+    checkpoint_root(spark)
+    totals = rfm.invoice_totals(_clean(spark, tables_dir)).checkpoint(eager=True)
+    return rfm.segment_revenue_by_country(totals, rfm.rfm_segments(totals))
 
 
 def approx_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
