@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tillroll.config import checkpoint_root
+
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
@@ -17,7 +18,6 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoints = tempfile.mkdtemp(prefix="tillroll-test-checkpoints-")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("tillroll-tests")
@@ -25,10 +25,11 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.checkpoint.dir", checkpoints)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    # Uses the session's checkpoint folder when one is configured, else a temporary one.
+    checkpoint_root(session)
     yield session
     session.stop()
 
