@@ -112,3 +112,9 @@ def test_rfm_on_invoice_totals_equals_rfm_on_lines(raw):
     assert as_set(rfm.segment_revenue_by_country(totals, segments)) == as_set(
         rfm.segment_revenue_by_country(clean, segments)
     )
+
+
+def test_clean_table_from_groups_equals_clean_sales(raw):
+    groups = cleaning.typed_groups(raw)
+    assert as_set(cleaning.clean_from_groups(groups)) == as_set(cleaning.clean_sales(raw))
+    assert as_set(cleaning.funnel_from_groups(groups)) == as_set(cleaning.cleaning_funnel(raw))

@@ -263,25 +263,39 @@ def _reject_reason() -> Column:
     )
 
 
-def cleaning_funnel(raw: DataFrame, fmt: str = DEFAULT_TS_FORMAT) -> DataFrame:
-    """One row: ``raw_rows``, ``uncancelled_rows`` and ``clean_rows``.
-
-    A single pass: surviving rows are grouped by their typed values and
-    rejected rows by their reason alone (one group per rule), so each
-    surviving group counts once as a clean row while the raw counts sum the
-    group sizes.
+def typed_groups(raw: DataFrame, fmt: str = DEFAULT_TS_FORMAT) -> DataFrame:
+    """Raw lines grouped for the load report and the clean table at once.
+
+    Surviving lines are grouped by their typed value (one group per clean
+    row); rejected lines by their rule alone (at most one group per rule).
+    Columns: ``_reason``, the eight typed key columns under their clean names,
+    and ``_n``, the number of raw lines in the group.  Both the clean table
+    (``clean_from_groups``) and the funnel (``funnel_from_groups``) derive
+    from it, so one read and one shuffle of the raw lines serve both.
     """
     reason = _reject_reason()
     flagged = raw.withColumn("_reason", reason)
     survives = F.col("_reason").isNull()
     keyed = flagged.select(
         F.col("_reason"),
-        *[F.when(survives, F.col(c)).alias(c) for c in RAW_COLUMNS if c in TEXT_RENAMES],
+        *[F.when(survives, F.col(src)).alias(dst) for src, dst in TEXT_RENAMES.items()],
         F.when(survives, parse_quantity("Quantity")).alias("quantity"),
         F.when(survives, parse_decimal_comma("UnitPrice")).alias("unit_price"),
         F.when(survives, parse_invoice_ts("InvoiceDate", fmt)).alias("invoice_ts"),
     )
-    groups = keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def clean_from_groups(groups: DataFrame) -> DataFrame:
+    """The clean sales table from ``typed_groups``: one row per surviving group."""
+    survivors = groups.filter(F.col("_reason").isNull())
+    return survivors.withColumn(
+        "line_total", rounded_line_total(F.col("quantity"), F.col("unit_price"))
+    ).select(*CLEAN_COLUMNS)
+
+
+def funnel_from_groups(groups: DataFrame) -> DataFrame:
+    """The load report from ``typed_groups``: raw, uncancelled and clean row counts."""
     return groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("raw_rows"),
         F.coalesce(
@@ -293,6 +307,17 @@ def cleaning_funnel(raw: DataFrame, fmt: str = DEFAULT_TS_FORMAT) -> DataFrame:
     )
 
 
+def cleaning_funnel(raw: DataFrame, fmt: str = DEFAULT_TS_FORMAT) -> DataFrame:
+    """One row: ``raw_rows``, ``uncancelled_rows`` and ``clean_rows``.
+
+    A single pass: surviving rows are grouped by their typed values and
+    rejected rows by their reason alone (one group per rule), so each
+    surviving group counts once as a clean row while the raw counts sum the
+    group sizes.
+    """
+    return funnel_from_groups(typed_groups(raw, fmt))
+
+
 def cleaning_rejects(raw: DataFrame, fmt: str = DEFAULT_TS_FORMAT) -> DataFrame:
     """Every raw line the cleaning drops, with the first rule it fails.
 

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.config import checkpoint_root
 from tillroll.functions.parsing import DEFAULT_TS_FORMAT
-from tillroll.operators.cleaning import clean_sales, cleaning_funnel
+from tillroll.operators.cleaning import clean_from_groups, funnel_from_groups, typed_groups
 from tillroll.sources.csv import read_sales_csv_by_encoding
 
 
@@ -32,10 +33,16 @@ def ingest_clean_sales(
     The clean table replaces any earlier one at ``out_path``.  The funnel
     (raw, uncancelled and clean row counts) is the load-time report: written
     to ``funnel_path`` when given, and returned as a one-row DataFrame.
+
+    The CSV files are parsed once: the lines grouped by typed value (which
+    is the de-duplication) are checkpointed, and both the clean table and
+    the funnel are derived from that grouping.
     """
     raw = read_sales_csv_by_encoding(spark, {enc: list(p) for enc, p in paths_by_encoding.items()})
-    clean_sales(raw, fmt).write.mode("overwrite").parquet(out_path)
-    funnel = cleaning_funnel(raw, fmt)
+    checkpoint_root(spark)
+    groups = typed_groups(raw, fmt).checkpoint(eager=True)
+    clean_from_groups(groups).write.mode("overwrite").parquet(out_path)
+    funnel = funnel_from_groups(groups)
     if funnel_path:
         funnel.write.mode("overwrite").parquet(funnel_path)
         funnel = spark.read.parquet(funnel_path)
