@@ -58,6 +58,8 @@ def _parser() -> argparse.ArgumentParser:
         cmd.add_argument("--timeout", type=float, default=120.0)
         cmd.add_argument("--trigger", default="10 seconds")
         cmd.add_argument("--encoding", default=LATIN_1)
+        cmd.add_argument("--max-files-per-trigger", type=int, default=None,
+                         help="bound each micro-batch, e.g. when starting on a large backlog")
     return parser
 
 
@@ -90,7 +92,8 @@ def main(argv: list[str] | None = None) -> int:
         from tillroll.streaming.country_revenue import run_country_revenue_stream
 
         run_country_revenue_stream(
-            spark, args.watch, args.checkpoint, args.sink, args.timeout, args.encoding, args.trigger
+            spark, args.watch, args.checkpoint, args.sink, args.timeout, args.encoding, args.trigger,
+            max_files_per_trigger=args.max_files_per_trigger,
         ).show(50, truncate=False)
     elif args.command == "run":
         from tillroll.plans.full_run import full_run
@@ -98,6 +101,7 @@ def main(argv: list[str] | None = None) -> int:
         full_run(
             spark.read.parquet(args.input), args.out, args.watch, args.checkpoint, args.sink,
             timeout_seconds=args.timeout, encoding=args.encoding, trigger=args.trigger,
+            max_files_per_trigger=args.max_files_per_trigger,
         ).show(truncate=False)
     return 0
 

@@ -21,6 +21,7 @@ def full_run(
     trigger: str | None = DEFAULT_TRIGGER,
     available_now: bool = False,
     fmt: str = DEFAULT_TS_FORMAT,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Clean and report ``raw``, then run the stream until it ends or the time limit passes.
 
@@ -40,6 +41,7 @@ def full_run(
         encoding=encoding,
         trigger=trigger,
         available_now=available_now,
+        max_files_per_trigger=max_files_per_trigger,
     )
     stream_rows = totals.agg(
         F.lit("stream").alias("stage"),
