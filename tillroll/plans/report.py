@@ -19,7 +19,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.config import scratch_dir
@@ -145,7 +145,7 @@ def sales_report(
     return manifest
 
 
-def report_series_from_exports(spark, out_dir: str) -> DataFrame:
+def report_series_from_exports(spark: SparkSession, out_dir: str) -> DataFrame:
     """The stacked chart series from a folder written by ``sales_report``."""
     root = out_dir.rstrip("/")
     monthly = spark.read.parquet(f"{root}/monthly_revenue")
