@@ -108,15 +108,15 @@ def write_clean_once(raw: DataFrame, work_dir: str, fmt: str = DEFAULT_TS_FORMAT
     return raw.sparkSession.read.parquet(path)
 
 
-def _write_all(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
-    paths = {name: f"{root.rstrip('/')}/{name}" for name in tables}
+def _write_all(tables: dict[str, tuple[DataFrame, str]]) -> None:
+    """Write each (table, path) pair, several Spark jobs at a time."""
 
     def write(name: str) -> None:
-        tables[name].write.mode("overwrite").parquet(paths[name])
+        df, path = tables[name]
+        df.write.mode("overwrite").parquet(path)
 
     with ThreadPoolExecutor(max_workers=EXPORT_THREADS) as pool:
         list(pool.map(write, tables))
-    return paths
 
 
 def sales_report(
@@ -130,8 +130,11 @@ def sales_report(
     spark = raw.sparkSession
     work = work_dir or scratch_dir(spark, "sales-report")
     report = build_report(write_clean_once(raw, work, fmt))
-    paths = _write_all(report.exports(), out_dir)
-    _write_all(report.summaries(), f"{out_dir.rstrip('/')}/_summaries")
+    root = out_dir.rstrip("/")
+    paths = {name: f"{root}/{name}" for name in EXPORTED_TABLES}
+    writes = {name: (df, paths[name]) for name, df in report.exports().items()}
+    writes.update({f"_summaries/{n}": (df, f"{root}/_summaries/{n}") for n, df in report.summaries().items()})
+    _write_all(writes)
 
     counts = [
         spark.read.parquet(paths[name]).agg(
