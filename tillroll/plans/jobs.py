@@ -39,42 +39,52 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_decimal_comma(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines with the decimal-comma unit price parsed to ``decimal(18,4)``."""
     return cleaning.with_unit_price(_raw(spark, tables_dir))
 
 
 def parse_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines with the quantity text parsed leniently to a 32-bit integer."""
     return cleaning.with_quantity(_raw(spark, tables_dir))
 
 
 def parse_invoice_ts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines with the strict day-first invoice date parsed as a UTC timestamp."""
     return cleaning.with_invoice_ts(_raw(spark, tables_dir))
 
 
 def drop_cancellations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines without the upper-case 'C' cancellation invoices."""
     return cleaning.drop_cancellations(_raw(spark, tables_dir))
 
 
 def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines that have both a customer and a description."""
     return cleaning.drop_incomplete(_raw(spark, tables_dir))
 
 
 def keep_positive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines with positive parsed quantity and unit price."""
     return cleaning.keep_positive(_raw(spark, tables_dir))
 
 
 def line_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines with parsed amounts and the rounded line total."""
     return cleaning.with_line_total(_raw(spark, tables_dir))
 
 
 def dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct typed lines over the whole export, nothing filtered."""
     return cleaning.dedup_lines(_raw(spark, tables_dir))
 
 
 def cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The load-time report: raw, uncancelled and clean row counts."""
     return cleaning.cleaning_funnel(_raw(spark, tables_dir))
 
 
 def clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean sales table every batch analysis reads."""
     return _clean(spark, tables_dir)
 
 
@@ -102,34 +112,42 @@ def export_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def global_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline figures: revenue, distinct orders, customers, products, mean line value."""
     return metrics.global_kpis(_clean(spark, tables_dir))
 
 
 def avg_order_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean over invoices of each invoice's summed line totals."""
     return metrics.avg_order_value(_clean(spark, tables_dir))
 
 
 def monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and distinct orders per calendar month."""
     return metrics.monthly_revenue(_clean(spark, tables_dir))
 
 
 def weekday_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per day of the week."""
     return metrics.weekday_revenue(_clean(spark, tables_dir))
 
 
 def latest_sale_ts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest sale timestamp, the as-of point for recency."""
     return metrics.latest_sale_ts(_clean(spark, tables_dir))
 
 
 def monthly_revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and distinct orders per country and month."""
     return metrics.monthly_revenue_by_country(_clean(spark, tables_dir))
 
 
 def approx_global_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline figures with sketch-based distinct counts."""
     return metrics.approx_global_kpis(_clean(spark, tables_dir))
 
 
 def approx_monthly_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue with a sketch-based distinct order count."""
     return metrics.approx_monthly_orders(_clean(spark, tables_dir))
 
 
@@ -137,26 +155,32 @@ def approx_monthly_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_products_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products with the highest revenue."""
     return ranking.top_products_by_revenue(_clean(spark, tables_dir))
 
 
 def top_products_by_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products with the most units sold."""
     return ranking.top_products_by_quantity(_clean(spark, tables_dir))
 
 
 def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten customers with the highest revenue."""
     return ranking.top_customers(_clean(spark, tables_dir))
 
 
 def revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifteen countries with the highest revenue."""
     return ranking.revenue_by_country(_clean(spark, tables_dir))
 
 
 def approx_revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country ranking with sketch-based distinct customer and order counts."""
     return ranking.approx_revenue_by_country(_clean(spark, tables_dir))
 
 
 def top_products_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country, products ranked by revenue up to rank five, ties kept."""
     return ranking.top_products_by_country(_clean(spark, tables_dir))
 
 
@@ -164,18 +188,22 @@ def top_products_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rfm_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-customer recency, frequency and monetary value."""
     return rfm.rfm_metrics(_clean(spark, tables_dir))
 
 
 def rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact quartile scores of every customer's RFM metrics."""
     return rfm.rfm_scores(_clean(spark, tables_dir))
 
 
 def rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-customer profile table with RFM scores and segment."""
     return rfm.rfm_segments(_clean(spark, tables_dir))
 
 
 def segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers and mean monetary value per segment."""
     return rfm.segment_summary(rfm.rfm_segments(_clean(spark, tables_dir)))
 
 
@@ -187,6 +215,7 @@ def segment_revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def approx_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RFM scores from approximate quartile cut points."""
     return rfm.approx_rfm_scores(_clean(spark, tables_dir))
 
 
@@ -194,18 +223,22 @@ def approx_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue chart series with year-month labels."""
     return series.monthly_series(metrics.monthly_revenue(_clean(spark, tables_dir)))
 
 
 def top_products_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top products chart series, lowest revenue first."""
     return series.top_products_series(ranking.top_products_by_revenue(_clean(spark, tables_dir), 10))
 
 
 def top_countries_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top countries chart series, lowest revenue first."""
     return series.top_countries_series(ranking.revenue_by_country(_clean(spark, tables_dir), 15))
 
 
 def segment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers per segment chart series, largest first."""
     return series.segment_distribution(rfm.rfm_segments(_clean(spark, tables_dir)))
 
 
@@ -228,13 +261,16 @@ def report_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twelve batches of 200 raw lines drawn with replacement (seeded)."""
     return _sample_batches(_raw_scan(spark, tables_dir), batches=12, size=200, seed=42)
 
 
 def write_csv_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sampled batches written as Latin-1 CSV files, one per batch."""
     batches = _sample_batches(_raw_scan(spark, tables_dir), batches=12, size=200, seed=42)
     return _write_csv_batches(batches, scratch_dir(spark, "csv-batches"))
 
 
 def stream_feed_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The demo feed: twelve sampled chunk files published for the stream."""
     return feed.stream_feed_chunks(_raw_scan(spark, tables_dir), scratch_dir(spark, "feed"), seed=42)
