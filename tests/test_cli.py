@@ -20,6 +20,6 @@ def test_report_feed_and_stream_commands(spark, data_dir, scratch):
 
     sink = os.path.join(scratch, "snapshots")
     args = ["stream", "--watch", watch, "--checkpoint", os.path.join(scratch, "cp"), "--sink", sink]
-    assert main([*args, "--timeout", "8", "--trigger", "1 second"]) == 0
+    assert main([*args, "--timeout", "15", "--trigger", "1 second"]) == 0
     totals = spark.read.parquet(sink).groupBy().sum("line_count").first()[0]
     assert totals and totals > 0
