@@ -18,6 +18,7 @@ from tillroll.plans import feed, report
 from tillroll.sources.csv import write_csv_batches as _write_csv_batches
 from tillroll.sources.parquet import export_parquet as _export_parquet
 from tillroll.sources.parquet import read_table
+from tillroll.streaming import arrival
 
 INVOICE_LINES = "invoice_lines"
 
@@ -274,3 +275,11 @@ def write_csv_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_feed_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The demo feed: twelve sampled chunk files published for the stream."""
     return feed.stream_feed_chunks(_raw_scan(spark, tables_dir), scratch_dir(spark, "feed"), seed=42)
+
+
+# --- stream feed monitoring -------------------------------------------------
+
+
+def late_chunk_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chunk files of the stream's landing log that arrived after a later-named file."""
+    return arrival.late_chunk_files(read_table(spark, tables_dir, "stream_lines"))
