@@ -49,3 +49,13 @@ def test_per_country_rank_is_limited_before_the_shuffle(spark, tables):
 
 def test_quartiles_never_use_a_global_ntile(spark, tables):
     assert "ntile" not in plan(jobs.rfm_scores(spark, tables)).lower()
+
+
+def test_late_files_order_ranges_not_files_in_one_task(spark, tables):
+    df = jobs.late_chunk_files(spark, tables)
+    tree = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple").splitlines()
+    singles = [i for i, line in enumerate(tree) if "Exchange SinglePartition" in line]
+    # The only single-partition exchange feeds on the per-range minimum: one row per name range.
+    assert len(singles) == 1
+    assert "HashAggregate(keys=[_part" in tree[singles[0] + 1]
+    assert "BroadcastExchange" in "\n".join(tree)
