@@ -59,3 +59,13 @@ def test_late_files_order_ranges_not_files_in_one_task(spark, tables):
     assert len(singles) == 1
     assert "HashAggregate(keys=[_part" in tree[singles[0] + 1]
     assert "BroadcastExchange" in "\n".join(tree)
+
+
+def test_quartile_offsets_order_partition_counts_not_customers(spark, tables):
+    df = jobs.rfm_scores(spark, tables)
+    tree = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple").splitlines()
+    singles = [i for i, line in enumerate(tree) if "Exchange SinglePartition" in line]
+    assert singles
+    # Each single-partition exchange carries one row per range partition.
+    for i in singles:
+        assert "HashAggregate(keys=[_part" in tree[i + 1]
