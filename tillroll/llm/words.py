@@ -36,6 +36,12 @@ class Segments(NamedTuple):
     first: np.ndarray
     data: np.ndarray
     offsets: np.ndarray
+    sums: np.ndarray
+
+    def prefixes(self, size: int) -> np.ndarray:
+        """Hashes of the first ``size`` bytes of each segment, or of all if it has fewer."""
+        ends = np.minimum(self.starts + size, self.ends)
+        return mix((self.sums[ends] - self.sums[self.starts]) * _powers_of(_INVERSE, len(self.sums))[self.starts])
 
     def row_of(self) -> np.ndarray:
         """The row that each segment belongs to."""
@@ -111,7 +117,7 @@ def segments(data: np.ndarray, offsets: np.ndarray, separators: bytes = WHITE_SP
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum((folded.astype(np.uint64) + np.uint64(1)) * _powers_of(_BASE, n), out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * _powers_of(_INVERSE, n + 1)[starts])
-    return Segments(hashes, starts, ends, np.searchsorted(starts, offsets), data, offsets)
+    return Segments(hashes, starts, ends, np.searchsorted(starts, offsets), data, offsets, sums)
 
 
 def shingles(words: Segments, length: int) -> tuple[np.ndarray, np.ndarray]:
