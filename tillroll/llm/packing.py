@@ -28,6 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.config import checkpoint_root
 
@@ -151,7 +152,8 @@ def pack(pieces: DataFrame, limit: int = SEQUENCE_LENGTH, group_pieces: int = GR
     spark = pieces.sparkSession
     checkpoint_root(spark)
     own = pieces.columns
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long").add("gap", "long").add("certified", "boolean")
+    made = [T.StructField(name, T.LongType()) for name in ("sequence_id", "offset", "gap")]
+    schema = T.StructType([*pieces.schema.fields, *made, T.StructField("certified", T.BooleanType())])
 
     def packed_in(exchange: int) -> Callable[[tuple, pa.Table], pa.Table]:
         def packed(key: tuple, group: pa.Table) -> pa.Table:
