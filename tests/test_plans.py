@@ -5,8 +5,12 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from tillroll.config import checkpoint_root
+from tillroll.operators.tiles import add_positions
 from tillroll.plans import jobs
+from tillroll.sources.files import list_dirs
 
 
 def plan(df) -> str:
@@ -62,10 +66,32 @@ def test_late_files_order_ranges_not_files_in_one_task(spark, tables):
 
 
 def test_quartile_offsets_order_partition_counts_not_customers(spark, tables):
-    df = jobs.rfm_scores(spark, tables)
+    df = add_positions(jobs.rfm_metrics(spark, tables), [F.asc("monetary"), F.asc("customer_id")], "position")
     tree = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple").splitlines()
     singles = [i for i, line in enumerate(tree) if "Exchange SinglePartition" in line]
     assert singles
     # Each single-partition exchange carries one row per range partition.
     for i in singles:
         assert "HashAggregate(keys=[_part" in tree[i + 1]
+
+
+def test_results_with_raw_and_parsed_columns_can_be_written(spark, data_dir, scratch):
+    """Such columns differ only in case; the caller's session keeps its setting."""
+    tables = f"{data_dir}/sf0.001"
+    for name in ("parse_quantity", "keep_positive", "line_total"):
+        result = getattr(jobs, name)(spark, tables)
+        result.write.parquet(f"{scratch}/{name}")
+        back = result.sparkSession.read.parquet(f"{scratch}/{name}")
+        assert back.columns == result.columns and {"Quantity", "quantity"} <= set(back.columns)
+        assert back.count() == result.count() > 0
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
+def test_a_report_leaves_no_clean_table_behind(spark, data_dir):
+    jobs.sales_report(spark, f"{data_dir}/sf0.001")
+    assert not [d for d in list_dirs(spark, checkpoint_root(spark)) if "/sales-report-" in d]
+
+
+def test_cleaning_only_parses_without_a_shuffle(spark, data_dir):
+    for job in (jobs.parse_quantity, jobs.drop_incomplete):
+        assert "Exchange" not in job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().toString()

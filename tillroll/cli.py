@@ -3,7 +3,7 @@
 Sub-commands:
 
 - ``ingest``  read CSV exports, write the clean sales table and load report
-- ``report``  clean a Parquet export once and write the five report tables
+- ``report``  clean a Parquet or CSV export once and write the five report tables
 - ``feed``    sample raw lines into CSV chunk files for the stream
 - ``stream``  run the country revenue stream until a time limit
 - ``run``     ``report`` then ``stream``
@@ -17,11 +17,31 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.config import apply_recommended_settings
+from tillroll.config import apply_recommended_settings, scratch_dir
 from tillroll.functions.parsing import DEFAULT_TS_FORMAT
-from tillroll.sources.csv import LATIN_1
+from tillroll.sources.csv import LATIN_1, read_sales_csv_by_encoding
+from tillroll.sources.parquet import export_parquet
+
+
+def _add_input(command: argparse.ArgumentParser) -> None:
+    given = command.add_mutually_exclusive_group(required=True)
+    given.add_argument("--input", help="raw invoice lines (Parquet)")
+    given.add_argument("--csv", action="append", metavar="ENCODING=PATH",
+                       help="raw invoice lines as CSV exports: a folder or file and its encoding")
+
+
+def _by_encoding(items: list[str]) -> dict[str, list[str]]:
+    groups: dict[str, list[str]] = {}
+    for item in items:
+        encoding, _, path = item.partition("=")
+        groups.setdefault(encoding, []).append(path)
+    return groups
+
+
+def _raw_lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_sales_csv_by_encoding(spark, _by_encoding(args.csv)) if args.csv else spark.read.parquet(args.input)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -36,11 +56,11 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--date-format", default=DEFAULT_TS_FORMAT)
 
     report = sub.add_parser("report", help="raw Parquet export -> report tables")
-    report.add_argument("--input", required=True, help="raw invoice lines (Parquet)")
+    _add_input(report)
     report.add_argument("--out", required=True, help="folder of the exported tables")
 
     feed = sub.add_parser("feed", help="sample raw lines into CSV chunk files")
-    feed.add_argument("--input", required=True, help="raw invoice lines (Parquet)")
+    _add_input(feed)
     feed.add_argument("--out", required=True, help="watched folder to publish into")
     feed.add_argument("--chunks", type=int, default=12)
     feed.add_argument("--size", type=int, default=200)
@@ -50,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("stream", "run"):
         cmd = sub.add_parser(name, help="running country revenue" if name == "stream" else "report, then stream")
         if name == "run":
-            cmd.add_argument("--input", required=True, help="raw invoice lines (Parquet)")
+            _add_input(cmd)
             cmd.add_argument("--out", required=True, help="folder of the exported tables")
         cmd.add_argument("--watch", required=True, help="folder of arriving CSV chunk files")
         cmd.add_argument("--checkpoint", required=True, help="stream checkpoint folder (keep it to resume)")
@@ -65,27 +85,30 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"tillroll-{args.command}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"tillroll-{args.command}")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
     apply_recommended_settings(spark)
 
     if args.command == "ingest":
         from tillroll.plans.ingest import ingest_clean_sales
 
-        groups: dict[str, list[str]] = {}
-        for item in args.csv:
-            encoding, _, path = item.partition("=")
-            groups.setdefault(encoding, []).append(path)
-        result = ingest_clean_sales(spark, groups, args.out, args.date_format, args.load_report)
+        result = ingest_clean_sales(spark, _by_encoding(args.csv), args.out, args.date_format, args.load_report)
         result.funnel.show()
     elif args.command == "report":
         from tillroll.plans.report import sales_report
 
-        sales_report(spark.read.parquet(args.input), args.out).show()
+        sales_report(_raw_lines(spark, args), args.out).show()
     elif args.command == "feed":
         from tillroll.plans.feed import stream_feed_chunks
 
+        lines = _raw_lines(spark, args)
+        if args.csv:  # lines are drawn by their place in Parquet files
+            lines = export_parquet(lines, scratch_dir(spark, "feed-lines"))
         stream_feed_chunks(
-            spark.read.parquet(args.input), args.out, args.chunks, args.size, args.seed,
+            lines, args.out, args.chunks, args.size, args.seed,
             interval_seconds=args.interval,
         ).show(truncate=False)
     elif args.command == "stream":
@@ -99,7 +122,7 @@ def main(argv: list[str] | None = None) -> int:
         from tillroll.plans.full_run import full_run
 
         full_run(
-            spark.read.parquet(args.input), args.out, args.watch, args.checkpoint, args.sink,
+            _raw_lines(spark, args), args.out, args.watch, args.checkpoint, args.sink,
             timeout_seconds=args.timeout, encoding=args.encoding, trigger=args.trigger,
             max_files_per_trigger=args.max_files_per_trigger,
         ).show(truncate=False)

@@ -35,6 +35,21 @@ def apply_recommended_settings(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def case_sensitive_session(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` that tells ``Quantity`` from ``quantity``.
+
+    Results that hold a raw text column beside its parsed value can only be
+    written in such a session.  It shares the application and tables, takes
+    over the settings made so far, and leaves the caller's untouched.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return session
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -325,36 +325,42 @@ def cleaning_rejects(raw: DataFrame, fmt: str = DEFAULT_TS_FORMAT) -> DataFrame:
     one line of each group of typed-equal survivors, 'duplicate'.  Clean
     rows plus reject rows equal raw rows.
 
-    Duplicates are found without a window over raw lines: surviving lines
-    are first counted per raw spelling (map-side combined, so even a group
-    of copies holding much of the table costs one row per task), the few
-    spellings of each typed group are ranked, and the surplus copies are
-    regenerated with ``repeat_rows``.
+    The lines are read once and counted per rule and raw spelling (map-side
+    combined, so even a group of copies holding much of the table costs one
+    row per task).  The few spellings of each typed survivor are ranked, the
+    first gives up one line, which is the clean row, and ``repeat_rows``
+    turns the remaining counts back into lines.
     """
-    flagged = raw.select(*RAW_COLUMNS).withColumn("reason", _reject_reason())
-    rejected = flagged.filter(F.col("reason").isNotNull()).select("reason", *RAW_COLUMNS)
-
-    survivors = flagged.filter(F.col("reason").isNull()).select(*RAW_COLUMNS)
-    spellings = survivors.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    # The typed value of each spelling: text columns as they are, parsed numbers and date.
-    typed_key = [
-        F.col("InvoiceNo"),
-        F.col("StockCode"),
-        F.col("Description"),
-        F.col("CustomerID"),
-        F.col("Country"),
-        parse_quantity("Quantity"),
-        parse_decimal_comma("UnitPrice"),
-        parse_invoice_ts("InvoiceDate", fmt),
-    ]
-    keyed = spellings.select(*RAW_COLUMNS, "_n", *[c.alias(f"_k{i}") for i, c in enumerate(typed_key)])
-    keys = [c for c in keyed.columns if c.startswith("_k")]
-    first = Window.partitionBy(*keys).orderBy(*[F.asc_nulls_first(c) for c in RAW_COLUMNS])
-    surplus = keyed.withColumn(
-        "_dups", F.col("_n") - F.when(F.row_number().over(first) == 1, 1).otherwise(0)
-    ).select(*RAW_COLUMNS, "_dups")
-    duplicates = repeat_rows(surplus, "_dups").select(F.lit("duplicate").alias("reason"), *RAW_COLUMNS)
-    return rejected.unionByName(duplicates)
+    spellings = (
+        raw.select(*RAW_COLUMNS)
+        .withColumn("reason", _reject_reason())
+        .groupBy("reason", *RAW_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    # Survivors meet by their typed value.  A rejected spelling keeps its raw text
+    # as key, so that values that don't parse never form one large group.
+    survives = F.col("reason").isNull()
+    typed = {
+        "Quantity": parse_quantity("Quantity"),
+        "UnitPrice": parse_decimal_comma("UnitPrice"),
+        "InvoiceDate": parse_invoice_ts("InvoiceDate", fmt),
+    }
+    keys = {
+        f"_k{i}": F.when(survives, typed[c].cast("string")).otherwise(F.col(c)) if c in typed else F.col(c)
+        for i, c in enumerate(RAW_COLUMNS)
+    }
+    first = Window.partitionBy("reason", *keys).orderBy(*[F.asc_nulls_first(c) for c in RAW_COLUMNS])
+    is_clean_row = survives & (F.row_number().over(first) == 1)
+    dropped = spellings.withColumns(keys).withColumn("_dropped", F.col("_n") - is_clean_row.cast("int"))
+    named = dropped.select(F.coalesce("reason", F.lit("duplicate")).alias("reason"), *RAW_COLUMNS, "_dropped")
+    return repeat_rows(named, "_dropped").select("reason", *RAW_COLUMNS)
+
+
+def rejects_by_reason_from_groups(groups: DataFrame) -> DataFrame:
+    """``rejects_by_reason`` from ``typed_groups``: all but one line of a surviving group are duplicates."""
+    dropped = F.col("_n") - F.col("_reason").isNull().cast("int")
+    counts = groups.groupBy(F.coalesce("_reason", F.lit("duplicate")).alias("reason")).agg(F.sum(dropped).cast("long").alias("rows"))
+    return counts.where("rows > 0").orderBy(F.desc("rows"), "reason")
 
 
 def rejects_by_reason(rejects: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ def full_run(
     watch_folder: str,
     checkpoint: str,
     sink: str,
-    timeout_seconds: float = 120,
+    timeout_seconds: float | None = None,
     encoding: str = "UTF-8",
     trigger: str | None = DEFAULT_TRIGGER,
     available_now: bool = False,

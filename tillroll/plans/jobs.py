@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.config import checkpoint_root, scratch_dir
+from tillroll.config import case_sensitive_session, checkpoint_root, scratch_dir
 from tillroll.operators import cleaning, metrics, ranking, rfm, series
 from tillroll.operators.sampling import sample_batches as _sample_batches
 from tillroll.plans import feed, report
@@ -24,11 +24,6 @@ INVOICE_LINES = "invoice_lines"
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, INVOICE_LINES, spread=True)
-
-
-def _raw_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw table as a direct Parquet scan, which exposes file and row addresses."""
     return read_table(spark, tables_dir, INVOICE_LINES)
 
 
@@ -46,7 +41,7 @@ def parse_decimal_comma(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines with the quantity text parsed leniently to a 32-bit integer."""
-    return cleaning.with_quantity(_raw(spark, tables_dir))
+    return cleaning.with_quantity(_raw(case_sensitive_session(spark), tables_dir))
 
 
 def parse_invoice_ts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,12 +61,12 @@ def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_positive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines with positive parsed quantity and unit price."""
-    return cleaning.keep_positive(_raw(spark, tables_dir))
+    return cleaning.keep_positive(_raw(case_sensitive_session(spark), tables_dir))
 
 
 def line_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines with parsed amounts and the rounded line total."""
-    return cleaning.with_line_total(_raw(spark, tables_dir))
+    return cleaning.with_line_total(_raw(case_sensitive_session(spark), tables_dir))
 
 
 def dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,17 +91,13 @@ def cleaning_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected line counts per rule, from the quarantine table written by the cleaning."""
-    path = f"{scratch_dir(spark, 'quarantine')}/cleaning_rejects"
-    return cleaning.rejects_by_reason(_export_parquet(cleaning.cleaning_rejects(_raw(spark, tables_dir)), path))
+    """Rejected line counts per rule, counted without writing the lines out."""
+    return cleaning.rejects_by_reason_from_groups(cleaning.typed_groups(_raw(spark, tables_dir)))
 
 
 def export_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean table exported twice to one folder (the second replaces the first), read back."""
-    path = f"{scratch_dir(spark, 'export')}/clean_sales"
-    clean = _clean(spark, tables_dir)
-    _export_parquet(clean, path)
-    return _export_parquet(clean, path)
+    """The clean table exported to a folder, read back."""
+    return _export_parquet(_clean(spark, tables_dir), f"{scratch_dir(spark, 'export')}/clean_sales")
 
 
 # --- aggregates -----------------------------------------------------------
@@ -263,18 +254,18 @@ def report_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twelve batches of 200 raw lines drawn with replacement (seeded)."""
-    return _sample_batches(_raw_scan(spark, tables_dir), batches=12, size=200, seed=42)
+    return _sample_batches(_raw(spark, tables_dir), batches=12, size=200, seed=42)
 
 
 def write_csv_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sampled batches written as Latin-1 CSV files, one per batch."""
-    batches = _sample_batches(_raw_scan(spark, tables_dir), batches=12, size=200, seed=42)
+    batches = _sample_batches(_raw(spark, tables_dir), batches=12, size=200, seed=42)
     return _write_csv_batches(batches, scratch_dir(spark, "csv-batches"))
 
 
 def stream_feed_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The demo feed: twelve sampled chunk files published for the stream."""
-    return feed.stream_feed_chunks(_raw_scan(spark, tables_dir), scratch_dir(spark, "feed"), seed=42)
+    return feed.stream_feed_chunks(_raw(spark, tables_dir), scratch_dir(spark, "feed"), seed=42)
 
 
 # --- stream feed monitoring -------------------------------------------------

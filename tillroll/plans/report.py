@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tillroll.config import scratch_dir
 from tillroll.functions.parsing import DEFAULT_TS_FORMAT
 from tillroll.operators import cleaning, metrics, ranking, rfm, series
+from tillroll.sources.files import remove_own_dir
 
 #: Exported result tables, in the order the report produces them.
 EXPORTED_TABLES = (
@@ -125,7 +126,8 @@ def sales_report(
     """Run the whole report and return its manifest: ``table_name``, ``row_count``.
 
     ``row_count`` is counted from the written tables.  ``work_dir`` holds the
-    once-cleaned table; by default a fresh folder under the checkpoint root.
+    once-cleaned table; by default a fresh folder under the checkpoint root,
+    which is removed once the exports are written.
     """
     spark = raw.sparkSession
     work = work_dir or scratch_dir(spark, "sales-report")
@@ -135,6 +137,8 @@ def sales_report(
     writes = {name: (df, paths[name]) for name, df in report.exports().items()}
     writes.update({f"_summaries/{n}": (df, f"{root}/_summaries/{n}") for n, df in report.summaries().items()})
     _write_all(writes)
+    if work_dir is None:
+        remove_own_dir(spark, work)
 
     counts = [
         spark.read.parquet(paths[name]).agg(
