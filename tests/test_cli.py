@@ -15,7 +15,7 @@ def test_report_feed_and_stream_commands(spark, data_dir, scratch):
         assert spark.read.parquet(os.path.join(out, name)).count() > 0
 
     watch = os.path.join(scratch, "watch")
-    assert main(["feed", "--input", raw, "--out", watch, "--chunks", "2", "--size", "20", "--interval", "0"]) == 0
+    assert main(["feed", "--input", raw, "--out", watch, "--chunks", "2", "--size", "20"]) == 0
     assert len([f for f in os.listdir(watch) if f.endswith(".csv")]) == 2
 
     sink = os.path.join(scratch, "snapshots")
@@ -37,5 +37,5 @@ def test_report_and_feed_from_csv_exports(spark, scratch):
     assert main(["report", *given, "--out", report]) == 0
     assert spark.read.parquet(os.path.join(report, "rfm_segments")).count() == 7
     watch = os.path.join(scratch, "watch")
-    assert main(["feed", *given, "--out", watch, "--chunks", "2", "--size", "5", "--interval", "0"]) == 0
+    assert main(["feed", *given, "--out", watch, "--chunks", "2", "--size", "5"]) == 0
     assert len([f for f in os.listdir(watch) if f.endswith(".csv")]) == 2

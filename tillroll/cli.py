@@ -65,7 +65,6 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("--chunks", type=int, default=12)
     feed.add_argument("--size", type=int, default=200)
     feed.add_argument("--seed", type=int, default=0)
-    feed.add_argument("--interval", type=float, default=10.0, help="seconds between published files")
 
     for name in ("stream", "run"):
         cmd = sub.add_parser(name, help="running country revenue" if name == "stream" else "report, then stream")
@@ -107,10 +106,7 @@ def main(argv: list[str] | None = None) -> int:
         lines = _raw_lines(spark, args)
         if args.csv:  # lines are drawn by their place in Parquet files
             lines = export_parquet(lines, scratch_dir(spark, "feed-lines"))
-        stream_feed_chunks(
-            lines, args.out, args.chunks, args.size, args.seed,
-            interval_seconds=args.interval,
-        ).show(truncate=False)
+        stream_feed_chunks(lines, args.out, args.chunks, args.size, args.seed).show(truncate=False)
     elif args.command == "stream":
         from tillroll.streaming.country_revenue import run_country_revenue_stream
 
