@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.helpers import assert_same_rows, duck_rows
-from tillroll.operators import cleaning, metrics, ranking, rfm, series
+from tillroll.operators import cleaning, metrics, products, ranking, retention, rfm, series
 from tillroll.plans import jobs
 
 CASES = {
@@ -22,6 +22,10 @@ CASES = {
     "cleaning_funnel": (jobs.cleaning_funnel, cleaning.CLEANING_FUNNEL_SQL),
     "clean_sales": (jobs.clean_sales, cleaning.CLEAN_SALES_SQL),
     "rejects_by_reason": (jobs.rejects_by_reason, cleaning.REJECTS_BY_REASON_SQL),
+    "rejects_by_reason_and_month": (jobs.rejects_by_reason_and_month, cleaning.REJECTS_BY_REASON_AND_MONTH_SQL),
+    "net_product_sales": (jobs.net_product_sales, products.NET_PRODUCT_SALES_SQL),
+    "bought_together": (jobs.bought_together, products.BOUGHT_TOGETHER_SQL),
+    "cohort_retention": (jobs.cohort_retention, retention.COHORT_RETENTION_SQL),
     "export_parquet": (jobs.export_parquet, cleaning.CLEAN_SALES_SQL),
     "global_kpis": (jobs.global_kpis, metrics.GLOBAL_KPIS_SQL),
     "avg_order_value": (jobs.avg_order_value, metrics.AVG_ORDER_VALUE_SQL),

@@ -22,6 +22,12 @@ def utc_month(ts: Column) -> Column:
     return F.month(utc_date(ts)).cast("int")
 
 
+def month_start(ts: Column) -> Column:
+    """Midnight UTC of the first day of the timestamp's month, as a timestamp."""
+    day = F.trunc(utc_date(ts), "month")
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * _SECONDS_PER_DAY)
+
+
 def utc_weekday_name(ts: Column) -> Column:
     """English day name with a capital first letter, e.g. ``'Monday'``."""
     return F.date_format(utc_date(ts), "EEEE")

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.calendar import month_start, utc_month, utc_year
 from tillroll.functions.money import rounded_line_total
 from tillroll.functions.parsing import (
     DEFAULT_TS_FORMAT,
@@ -151,6 +152,22 @@ SELECT 'duplicate', (SELECT count(*) FROM flagged WHERE reason IS NULL)
 WHERE (SELECT count(*) FROM flagged WHERE reason IS NULL) > (SELECT count(*) FROM ({CLEAN_SALES_SQL}))
 """
 
+#: The same counts per month of the invoice date.
+REJECTS_BY_REASON_AND_MONTH_SQL = f"""
+WITH typed AS ({TYPED_INVOICE_LINES_SQL}),
+flagged AS (
+  SELECT *, CASE WHEN coalesce(starts_with(InvoiceNo, 'C'), false) THEN 'cancelled'
+                 WHEN CustomerID IS NULL OR Description IS NULL THEN 'incomplete'
+                 WHEN NOT coalesce(q_ > 0 AND p_ > 0, false) THEN 'not_positive' END AS reason
+  FROM typed),
+lines AS (
+  SELECT reason, ts_, 1 AS n FROM flagged WHERE reason IS NOT NULL
+  UNION ALL SELECT 'duplicate', ts_, 1 FROM flagged WHERE reason IS NULL
+  UNION ALL SELECT 'duplicate', invoice_ts, -1 FROM ({CLEAN_SALES_SQL}))
+SELECT reason, CAST(year(ts_) AS INTEGER) AS year, CAST(month(ts_) AS INTEGER) AS month, CAST(sum(n) AS BIGINT) AS line_count
+FROM lines GROUP BY ALL HAVING sum(n) > 0
+"""
+
 # ---------------------------------------------------------------------------
 # Single-step operators over raw lines.
 # ---------------------------------------------------------------------------
@@ -239,11 +256,18 @@ def _keep_raw(raw: DataFrame) -> DataFrame:
     )
 
 
+def accepted_lines(raw: DataFrame, fmt: str = DEFAULT_TS_FORMAT) -> DataFrame:
+    """The clean sales lines with their repeats, without a shuffle; also for streams.
+
+    Enough for any analysis of distinct customers, invoices or products.
+    """
+    typed = typed_lines(_keep_raw(raw), fmt)
+    return typed.filter((F.col("quantity") > 0) & (F.col("unit_price") > 0))
+
+
 def clean_sales(raw: DataFrame, fmt: str = DEFAULT_TS_FORMAT) -> DataFrame:
     """The typed, filtered, de-duplicated sales table every batch analysis reads."""
-    typed = typed_lines(_keep_raw(raw), fmt)
-    positive = typed.filter((F.col("quantity") > 0) & (F.col("unit_price") > 0))
-    return positive.dropDuplicates()
+    return accepted_lines(raw, fmt).dropDuplicates()
 
 
 # ---------------------------------------------------------------------------
@@ -267,7 +291,7 @@ def typed_groups(raw: DataFrame, fmt: str = DEFAULT_TS_FORMAT) -> DataFrame:
     """Raw lines grouped for the load report and the clean table at once.
 
     Surviving lines are grouped by their typed value (one group per clean
-    row); rejected lines by their rule alone (at most one group per rule).
+    row); rejected lines by their rule and the month of their invoice date.
     Columns: ``_reason``, the eight typed key columns under their clean names,
     and ``_n``, the number of raw lines in the group.  Both the clean table
     (``clean_from_groups``) and the funnel (``funnel_from_groups``) derive
@@ -276,12 +300,13 @@ def typed_groups(raw: DataFrame, fmt: str = DEFAULT_TS_FORMAT) -> DataFrame:
     reason = _reject_reason()
     flagged = raw.withColumn("_reason", reason)
     survives = F.col("_reason").isNull()
+    invoice_ts = parse_invoice_ts("InvoiceDate", fmt)
     keyed = flagged.select(
         F.col("_reason"),
         *[F.when(survives, F.col(src)).alias(dst) for src, dst in TEXT_RENAMES.items()],
         F.when(survives, parse_quantity("Quantity")).alias("quantity"),
         F.when(survives, parse_decimal_comma("UnitPrice")).alias("unit_price"),
-        F.when(survives, parse_invoice_ts("InvoiceDate", fmt)).alias("invoice_ts"),
+        F.when(survives, invoice_ts).otherwise(month_start(invoice_ts)).alias("invoice_ts"),
     )
     return keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("_n"))
 
@@ -311,8 +336,7 @@ def cleaning_funnel(raw: DataFrame, fmt: str = DEFAULT_TS_FORMAT) -> DataFrame:
     """One row: ``raw_rows``, ``uncancelled_rows`` and ``clean_rows``.
 
     A single pass: surviving rows are grouped by their typed values and
-    rejected rows by their reason alone (one group per rule), so each
-    surviving group counts once as a clean row while the raw counts sum the
+    rejected rows by their reason and month, so each surviving group counts once as a clean row while the raw counts sum the
     group sizes.
     """
     return funnel_from_groups(typed_groups(raw, fmt))
@@ -356,6 +380,21 @@ def cleaning_rejects(raw: DataFrame, fmt: str = DEFAULT_TS_FORMAT) -> DataFrame:
     return repeat_rows(named, "_dropped").select("reason", *RAW_COLUMNS)
 
 
+def rejects_by_reason_and_month_from_groups(groups: DataFrame) -> DataFrame:
+    """Rejected line counts per cleaning rule and invoice month, from ``typed_groups``.
+
+    ``year`` and ``month`` are NULL for lines without a readable date.
+    """
+    dropped = F.col("_n") - F.col("_reason").isNull().cast("int")
+    keys = {
+        "reason": F.coalesce("_reason", F.lit("duplicate")),
+        "year": utc_year(F.col("invoice_ts")),
+        "month": utc_month(F.col("invoice_ts")),
+    }
+    counts = groups.groupBy(*(c.alias(name) for name, c in keys.items())).agg(F.sum(dropped).cast("long").alias("line_count"))
+    return counts.where("line_count > 0")
+
+
 def rejects_by_reason_from_groups(groups: DataFrame) -> DataFrame:
     """``rejects_by_reason`` from ``typed_groups``: all but one line of a surviving group are duplicates."""
     dropped = F.col("_n") - F.col("_reason").isNull().cast("int")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.config import case_sensitive_session, checkpoint_root, scratch_dir
-from tillroll.operators import cleaning, metrics, ranking, rfm, series
+from tillroll.operators import cleaning, metrics, products, ranking, retention, rfm, series
 from tillroll.operators.sampling import sample_batches as _sample_batches
 from tillroll.plans import feed, report
 from tillroll.sources.csv import write_csv_batches as _write_csv_batches
@@ -95,6 +95,11 @@ def rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.rejects_by_reason_from_groups(cleaning.typed_groups(_raw(spark, tables_dir)))
 
 
+def rejects_by_reason_and_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected line counts per rule and invoice month, to watch the export's quality."""
+    return cleaning.rejects_by_reason_and_month_from_groups(cleaning.typed_groups(_raw(spark, tables_dir)))
+
+
 def export_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean table exported to a folder, read back."""
     return _export_parquet(_clean(spark, tables_dir), f"{scratch_dir(spark, 'export')}/clean_sales")
@@ -176,6 +181,24 @@ def top_products_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.top_products_by_country(_clean(spark, tables_dir))
 
 
+# --- products --------------------------------------------------------------
+
+
+def net_product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, what was sold, what was cancelled and what remains."""
+    return products.net_product_sales(_raw(spark, tables_dir))
+
+
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that share at least 1% of all invoices."""
+    return products.bought_together(cleaning.accepted_lines(_raw(spark, tables_dir)))
+
+
+def product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units that each product is expected to sell in each of the next four weeks."""
+    return products.product_demand_forecast(_clean(spark, tables_dir))
+
+
 # --- customers ------------------------------------------------------------
 
 
@@ -194,6 +217,11 @@ def rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rfm.rfm_segments(_clean(spark, tables_dir))
 
 
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returning customers by month of first purchase."""
+    return retention.cohort_retention(cleaning.accepted_lines(_raw(spark, tables_dir)))
+
+
 def segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers and mean monetary value per segment."""
     return rfm.segment_summary(rfm.rfm_segments(_clean(spark, tables_dir)))
