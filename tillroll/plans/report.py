@@ -16,15 +16,19 @@ Spark jobs.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.config import scratch_dir
+from tillroll.functions.money import money_sum
 from tillroll.functions.parsing import DEFAULT_TS_FORMAT
 from tillroll.operators import cleaning, metrics, ranking, rfm, series
+from tillroll.plans.ingest import ingest_clean_sales
 from tillroll.sources.files import remove_own_dir
 
 #: Exported result tables, in the order the report produces them.
@@ -120,6 +124,26 @@ def _write_all(tables: dict[str, tuple[DataFrame, str]]) -> None:
         list(pool.map(write, tables))
 
 
+def export_report(clean: DataFrame, out_dir: str) -> None:
+    """Compute the report over ``clean`` and write its tables below ``out_dir``, replacing earlier ones."""
+    report, root = build_report(clean), out_dir.rstrip("/")
+    writes = {name: (df, f"{root}/{name}") for name, df in report.exports().items()}
+    writes.update({f"_summaries/{n}": (df, f"{root}/_summaries/{n}") for n, df in report.summaries().items()})
+    _write_all(writes)
+
+
+def exported_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``table_name``, ``row_count`` and summed ``revenue`` of each written report table."""
+    parts = []
+    for name in EXPORTED_TABLES:
+        table = spark.read.parquet(f"{out_dir.rstrip('/')}/{name}")
+        revenue = "monetary" if name == "rfm_segments" else "revenue"
+        parts.append(
+            table.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("long").alias("row_count"), money_sum(revenue).alias("revenue"))
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def sales_report(
     raw: DataFrame, out_dir: str, work_dir: str | None = None, fmt: str = DEFAULT_TS_FORMAT
 ) -> DataFrame:
@@ -131,25 +155,25 @@ def sales_report(
     """
     spark = raw.sparkSession
     work = work_dir or scratch_dir(spark, "sales-report")
-    report = build_report(write_clean_once(raw, work, fmt))
-    root = out_dir.rstrip("/")
-    paths = {name: f"{root}/{name}" for name in EXPORTED_TABLES}
-    writes = {name: (df, paths[name]) for name, df in report.exports().items()}
-    writes.update({f"_summaries/{n}": (df, f"{root}/_summaries/{n}") for n, df in report.summaries().items()})
-    _write_all(writes)
+    export_report(write_clean_once(raw, work, fmt), out_dir)
     if work_dir is None:
         remove_own_dir(spark, work)
+    return exported_totals(spark, out_dir).drop("revenue")
 
-    counts = [
-        spark.read.parquet(paths[name]).agg(
-            F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("long").alias("row_count")
-        )
-        for name in EXPORTED_TABLES
-    ]
-    manifest = counts[0]
-    for part in counts[1:]:
-        manifest = manifest.unionByName(part)
-    return manifest
+
+def csv_sales_report(
+    spark: SparkSession, paths_by_encoding: Mapping[str, Iterable[str]], out_dir: str, fmt: str = DEFAULT_TS_FORMAT
+) -> DataFrame:
+    """The whole report from CSV exports; returns ``exported_totals``.
+
+    The raw, uncancelled and clean row counts are written beside the other
+    summaries, as ``_summaries/cleaning_funnel``.
+    """
+    work = scratch_dir(spark, "csv-sales-report")
+    funnel = f"{out_dir.rstrip('/')}/_summaries/cleaning_funnel"
+    export_report(ingest_clean_sales(spark, paths_by_encoding, f"{work}/clean_sales", fmt, funnel).clean, out_dir)
+    remove_own_dir(spark, work)
+    return exported_totals(spark, out_dir)
 
 
 def report_series_from_exports(spark: SparkSession, out_dir: str) -> DataFrame:
