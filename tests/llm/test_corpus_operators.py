@@ -89,6 +89,12 @@ def test_benchmark_items_are_found_despite_replaced_words(spark):
     for rules in (decontamination.SeedRules(), decontamination.SeedRules(chunk_words=100)):
         found = decontamination.benchmark_overlaps(docs, benchmark, rules=rules).collect()
         assert sorted((r.doc_id, r.item) for r in found) == sorted(leaked)
+        # Clean texts stay even where a leaked one has the same key, or none has a key.
+        for key in (F.col("doc_id"), F.lit(7).cast("long"), F.lit(None).cast("long")):
+            same = docs.withColumns({"doc_id": key, "place": F.col("doc_id")})
+            kept = decontamination.without_benchmark(same, benchmark, rules=rules)
+            assert kept.columns == same.columns
+            assert sorted(r.place for r in kept.collect()) == sorted(set(range(len(texts))) - {i for i, _ in leaked})
     assert decontamination.benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
 
 
@@ -198,6 +204,20 @@ def test_language_model_scores_match_brute_force(spark):
     assert language_model.score_documents(docs.limit(0)).count() == 0
 
 
+def test_stages_take_odd_rows(spark, data_dir):
+    """Missing and repeated keys, missing, empty and very long texts, and columns named like a stage's own."""
+    tables = os.path.join(data_dir, "odd")
+    text = " ".join(f"The river {i} runs {i * 7} miles past village {i * 3}." for i in range(12))
+    rows = [(None, text), (None, None), (1, None), (1, None), (2, ""), (3, text + " Mail ann@example.com now."), (3, text), (4, "long text goes on. " * 20_000)]
+    own = ("spans", "masked_text", "kept", "component_id", "item", "half1", "length", "piece", "n_words", "key", "root", "clean_text")
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"n_chars": F.char_length("text").cast("long"), **{c: F.lit("x") for c in own}})
+    for name, stage in corpus_pipeline.STAGES:
+        kept = stage(spark, docs, tables)
+        assert kept.count() > 0 and stage(spark, docs.limit(0), tables).count() == 0, name
+        if name != "packing":
+            assert kept.columns == docs.columns and set(kept.select(*own).distinct().first()) == {"x"}, name
+
+
 def test_pipeline(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.001")
     docs = spark.read.parquet(f"{tables}/documents.parquet")

@@ -21,12 +21,13 @@ sorted.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -117,67 +118,99 @@ def _verified(words: np.ndarray, first: np.ndarray, rows: np.ndarray, at: np.nda
             yield row, number, best, int(need)
 
 
+class _Search:
+    """Finds the items of one chunk in columns of texts."""
+
+    def __init__(self, seeds: _Seeds, rules: SeedRules) -> None:
+        self.seeds, self.rules = seeds, rules
+        # Most positions hit nothing, which one bit of a table tells sooner than a search.
+        self.marked = np.zeros(1 << 24, bool)
+        self.marked[seeds.hashes >> np.uint64(40)] = True
+
+    def __call__(self, texts: pa.Array) -> dict[tuple[int, int], tuple[int, int]]:
+        """Agreeing and compared words of the best window, by row and item number."""
+        seeds, best = self.seeds, {}
+        for start, _, data, offsets in text_blocks(texts):
+            found = segments(data, offsets, _SEPARATORS)
+            rows = found.row_of()
+            ats, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for number, mask in enumerate(self.rules.masks):
+                h, at = _seed_hashes(found.hashes, rows, mask, number)
+                maybe = self.marked[h >> np.uint64(40)]
+                h, at = h[maybe], at[maybe]
+                low, high = np.searchsorted(seeds.hashes, h, "left"), np.searchsorted(seeds.hashes, h, "right")
+                times = high - low
+                ats.append(np.repeat(at, times))
+                begin = np.repeat(low - np.concatenate([[0], np.cumsum(times)[:-1]]), times) if len(times) else low
+                places.append(seeds.places[np.arange(times.sum()) + begin])
+            at, place = np.concatenate(ats), np.concatenate(places)
+            if len(at):
+                for row, number, agree, size in _verified(found.hashes, found.first, rows, at, place, seeds, self.rules):
+                    pair = start + row, number
+                    best[pair] = max(best.get(pair, (0, size)), (agree, size))
+        return best
+
+
 def _overlaps(docs: DataFrame, key: str, text: str, seeds: _Seeds, item_type: str, rules: SeedRules) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(seeds)
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = shared.value
-        # Most positions hit nothing, which one bit of a table tells sooner than a search.
-        marked = np.zeros(1 << 24, bool)
-        marked[seeds.hashes >> np.uint64(40)] = True
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        search = _Search(shared.value, rules)
         for batch in batches:
-            for start, _, data, offsets in text_blocks(batch.column(1)):
-                found = segments(data, offsets, _SEPARATORS)
-                rows = found.row_of()
-                ats, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-                for number, mask in enumerate(rules.masks):
-                    h, at = _seed_hashes(found.hashes, rows, mask, number)
-                    maybe = marked[h >> np.uint64(40)]
-                    h, at = h[maybe], at[maybe]
-                    low, high = np.searchsorted(seeds.hashes, h, "left"), np.searchsorted(seeds.hashes, h, "right")
-                    times = high - low
-                    ats.append(np.repeat(at, times))
-                    begin = np.repeat(low - np.concatenate([[0], np.cumsum(times)[:-1]]), times) if len(times) else low
-                    places.append(seeds.places[np.arange(times.sum()) + begin])
-                at, place = np.concatenate(ats), np.concatenate(places)
-                if not len(at):
-                    continue
-                best: dict[tuple[int, int], tuple[int, int]] = {}
-                for row, number, agree, size in _verified(found.hashes, found.first, rows, at, place, seeds, rules):
-                    best[row, number] = max(best.get((row, number), (0, size)), (agree, size))
-                if best:
-                    pairs = list(best)
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            batch.column(0).take(pa.array([start + r for r, _ in pairs])),
-                            seeds.items.take(pa.array([i for _, i in pairs])),
-                            pa.array([best[p][0] for p in pairs], pa.int32()),
-                            pa.array([best[p][1] for p in pairs], pa.int32()),
-                        ],
-                        names=[key, "item", "agreeing", "compared"],
-                    )
+            if best := search(batch.column(1)):
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).take(pa.array([row for row, _ in best])),
+                        shared.value.items.take(pa.array([item for _, item in best])),
+                        pa.array([agree for agree, _ in best.values()], pa.int32()),
+                        pa.array([size for _, size in best.values()], pa.int32()),
+                    ],
+                    names=[key, "item", "agreeing", "compared"],
+                )
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(f"`{key}`", _plain(F.col(text))).mapInArrow(search, f"`{key}` {kind}, item {item_type}, agreeing int, compared int")
+    return docs.select(f"`{key}`", _plain(F.col(text))).mapInArrow(pairs, f"`{key}` {kind}, item {item_type}, agreeing int, compared int")
 
 
-def benchmark_overlaps(
-    docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", rules: SeedRules = SeedRules()
-) -> DataFrame:
-    """Pairs of a document and a benchmark item that it contains: key, ``item``, agreeing and compared words of the best window."""
-    item_type = benchmark.schema[item].dataType.simpleString()
+def _seed_chunks(benchmark: DataFrame, item: str, rules: SeedRules) -> Iterator[_Seeds]:
+    """The benchmark's seeds, about ``chunk_words`` words at a time."""
     arrow_type = to_arrow_type(benchmark.schema[item].dataType)
-    chunks: list[_Seeds] = []
     items, texts, size = [], [], 0
     for row in benchmark.select(F.col(item), _plain(F.col("text"))).toLocalIterator():
         items.append(row[0])
         texts.append(row[1])
         size += row[1].count(" ") + 1
         if size >= rules.chunk_words:
-            chunks.append(_seeds_of(pa.array(items, arrow_type), texts, rules))
+            yield _seeds_of(pa.array(items, arrow_type), texts, rules)
             items, texts, size = [], [], 0
-    chunks.append(_seeds_of(pa.array(items, arrow_type), texts, rules))
-    return reduce(DataFrame.unionAll, [_overlaps(docs, key, text, seeds, item_type, rules) for seeds in chunks])
+    yield _seeds_of(pa.array(items, arrow_type), texts, rules)
+
+
+def benchmark_overlaps(
+    docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", rules: SeedRules = SeedRules()
+) -> DataFrame:
+    """Pairs of a document and a benchmark item that it contains: key, ``item``, agreeing and compared words of the best window."""
+    item_type = benchmark.schema[item].dataType.simpleString()
+    return reduce(DataFrame.unionAll, [_overlaps(docs, key, text, seeds, item_type, rules) for seeds in _seed_chunks(benchmark, item, rules)])
+
+
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", rules: SeedRules = SeedRules()) -> DataFrame:
+    """The rows whose text contains no benchmark item, judged where they are read, whatever their keys."""
+
+    def clean_rows(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            search = _Search(shared.value, rules)
+            for batch in batches:
+                clean = np.ones(batch.num_rows, bool)
+                clean[[row for row, _ in search(batch.column(batch.num_columns - 1))]] = False
+                yield batch.select(range(batch.num_columns - 1)).filter(pa.array(clean))
+
+        return keep
+
+    for seeds in _seed_chunks(benchmark, item, rules):
+        rows = docs.select(*(f"`{c}`" for c in docs.columns), _plain(F.col(text)).alias("_plain_text"))
+        docs = rows.mapInArrow(clean_rows(docs.sparkSession.sparkContext.broadcast(seeds)), docs.schema)
+    return docs
 
 
 def leaked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,5 +221,4 @@ def leaked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decontamination_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents without any benchmark item."""
-    leaked = benchmark_overlaps(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*(f"`{c}`" for c in docs.columns))
+    return without_benchmark(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))

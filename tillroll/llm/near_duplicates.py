@@ -314,6 +314,10 @@ def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each near-duplicate group."""
+    """One document of each near-duplicate group.
+
+    ``doc_id`` names a document: rows that share one stay or go together, and
+    rows without one, which nothing could tell apart, stay.
+    """
     dropped = near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*(f"`{c}`" for c in docs.columns))

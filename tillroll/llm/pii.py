@@ -34,6 +34,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.llm.columns import with_new_texts
+
 KINDS = ("email", "ip", "card", "phone")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -268,6 +270,4 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def masking_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents with personal data masked."""
-    changed = {"text": F.col("masked_text"), "n_chars": F.char_length("masked_text").cast("long")}
-    found = find_spans(docs, train(docs))
-    return found.select(*(changed[c].alias(c) if c in changed else F.col(f"`{c}`") for c in docs.columns))
+    return with_new_texts(docs, lambda rows: find_spans(rows, train(docs)), "masked_text")

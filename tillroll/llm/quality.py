@@ -26,9 +26,9 @@ from operator import eq
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.llm.columns import with_new_texts
 from tillroll.llm.words import mix, segments, text_blocks
 
 
@@ -192,6 +192,4 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that pass, with their failed lines taken out."""
-    kept = clean_documents(docs).where("kept")
-    changed = {"text": F.col("clean_text"), "n_chars": F.char_length("clean_text").cast("long")}
-    return kept.select(*(changed[c].alias(c) if c in changed else F.col(f"`{c}`") for c in docs.columns))
+    return with_new_texts(docs, lambda rows: clean_documents(rows).where("kept"), "clean_text")
