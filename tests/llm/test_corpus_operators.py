@@ -199,9 +199,16 @@ def test_language_model_scores_match_brute_force(spark):
             expected += n * math.log(others / ones[a] if others else 0.4 * ones[b] / ones.total())
         assert rows[i].log_score == pytest.approx(expected) and rows[i].n_pairs == pairs.total()
     assert rows[0].mean_log_score is None
-    few = language_model.count_words(docs, size=3)
-    assert len(few.hashes) <= 3 and few.counts.sum() == ones.total() == few.total
     assert language_model.score_documents(docs.limit(0)).count() == 0
+    in_blocks = {r.doc_id: r.log_score for r in language_model.score_documents(docs, block_bytes=200).collect()}
+    assert in_blocks == pytest.approx({i: r.log_score for i, r in rows.items()})
+
+
+def test_rare_words_keep_their_own_counts(spark):
+    texts = [" ".join(f"w{i}x{j}" for j in range(1000)) for i in range(80)] + ["red fox", "red fox"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    means = {r.doc_id: r.mean_log_score for r in language_model.score_documents(docs).collect()}
+    assert means == pytest.approx({i: math.log(0.4 / 80_004) if i < 80 else math.log(1 / 2) for i in range(82)})
 
 
 def test_stages_take_odd_rows(spark, data_dir):

@@ -1,17 +1,21 @@
-"""Stupid-backoff language-model scores, computed relationally.
+"""Stupid-backoff language-model scores from exact n-gram counts.
 
-The model is the corpus itself: how often each word and each pair of
-neighbouring words occurs in all documents.  A word after another scores the
-pair's count over the first word's count; a pair that no other document has
-backs off to the word's own frequency, times a constant.  A document's own
-occurrences don't vouch for it.
+The model is the corpus itself: how often each word and each run of
+neighbouring words occurs in all documents.  A word after others scores the
+run's count over the count of the run without it; a run that no other
+document has backs off to a shorter one, times a constant, and in the end to
+the word's own frequency.  A document's own occurrences don't vouch for it.
 
-Words outside the most frequent ones are one unknown word, the usual closed
-vocabulary.  That bounds the word table, which every task holds.  Pairs have
-no bound, so their counts are a table partitioned by hash.  Each document's
-distinct pairs are joined to it and their scores summed per document.  Counts
-combine before they are shuffled, and a document sends a pair once, so a very
-common pair weighs no more than one row per document; Spark splits it.
+Every word and run counts, however rare, under a 64-bit hash.  No task holds
+them all:
+
+1. Documents are dealt into blocks, and each block lists its distinct n-grams
+   with their counts, cut into ranges of hashes.
+2. Each range adds up what the blocks list and answers every block with the
+   totals, in the order of its list, so no hash travels back.
+3. Each block scores its documents by the totals.
+
+A very common n-gram is listed once per block, so it weighs no more than others.
 
 * A text with fewer than two words has no pairs: its sum is 0 and its mean null.
 * Rows with equal keys are scored together.  An empty table gives an empty result.
@@ -20,109 +24,140 @@ common pair weighs no more than one row per document; Spark splits it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.config import checkpoint_root
-from tillroll.llm.words import segments, text_blocks
+from tillroll.llm.words import mix, segments, text_blocks
 
 BACKOFF = 0.4
 
-#: The most frequent words with ids of their own; 16 bits hold them and the unknown word.
-VOCABULARY_SIZE = 65_535
-
+#: Words in the longest n-grams.
+ORDER = 2
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """Word hashes in order, their counts followed by that of unknown words, and the sum."""
-
-    hashes: np.ndarray
-    counts: np.ndarray
-    total: int
+#: Bytes of text in a block; the working arrays take about 30 times as much.
+BLOCK_BYTES = 8 << 20
+#: Smaller tables have up to so many blocks of a megabyte or more, to keep all tasks busy.
+SPREAD_BLOCKS = 64
 
-    def ids(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return np.zeros(len(hashes), np.int64)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, at, len(self.hashes))
 
+class Grams(NamedTuple):
+    """The n-grams that end at each word: ``hashes[k]`` are those of k + 1 words."""
 
-def count_words(docs: DataFrame, text: str = "text", size: int = VOCABULARY_SIZE) -> Vocabulary:
-    """The counts of all words, with at most the ``size`` most frequent kept apart.
-
-    Words are taken by count, in steps of about one percent: all of a step or none.
+    hashes: np.ndarray
+    #: Whether the word's row has so many words up to it.
+    whole: np.ndarray
+    rows: np.ndarray
+
+
+def ngrams(texts: pa.ChunkedArray, order: int) -> Grams:
+    """All n-grams of one to ``order`` words."""
+    parts = [Grams(np.zeros((order, 0), np.uint64), np.zeros((order, 0), bool), np.zeros(0, np.int64))]
+    for start, _, data, offsets in text_blocks(texts):
+        words = segments(data, offsets, lower=True)
+        rows = words.row_of()
+        hashes = np.zeros((order, len(rows)), np.uint64)
+        hashes[0] = mix(words.hashes)
+        for k in range(1, order):
+            hashes[k, 1:] = mix(hashes[k - 1, :-1] * np.uint64(3) + words.hashes[1:])
+        whole = np.arange(len(rows)) - words.first[rows] >= np.arange(order)[:, None]
+        parts.append(Grams(hashes, whole, rows + start))
+    return Grams(*(np.concatenate(p, axis=-1) for p in zip(*parts)))
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """The bytes of 64-bit integers, place by place, so that leading zeros compress."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
+def _listed(table: pa.Table, order: int, ranges: int) -> pa.Table:
+    """A block's distinct n-grams and counts, one row per range of hashes."""
+    grams = ngrams(table["text"], order)
+    hashes, counts = np.unique(grams.hashes[grams.whole], return_counts=True)
+    # The n-gram of no words, before all others, occurs at every word.
+    hashes, counts = np.append(np.uint64(0), hashes), np.append(len(grams.rows), counts)
+    bounds = np.arange(1, ranges, dtype=np.uint64) * np.uint64((2**64 - 1) // ranges)
+    edges = [0, *np.searchsorted(hashes, bounds).tolist(), len(hashes)]
+    rows = [(r, a, b) for r, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
+    return pa.table(
+        {
+            "range": pa.array([r for r, _, _ in rows], pa.int64()),
+            "block": pa.array([table["block"][0].as_py()] * len(rows), pa.int64()),
+            "hashes": pa.array([_packed(np.diff(hashes[a:b], prepend=np.uint64(0))) for _, a, b in rows], pa.binary()),
+            "counts": pa.array([_packed(counts[a:b]) for _, a, b in rows], pa.binary()),
+        }
+    )
+
+
+def _added_up(table: pa.Table) -> pa.Table:
+    """For each block's list in a range: the totals over all blocks, in the list's order."""
+    lists = [np.cumsum(_unpacked(h.as_py()), dtype=np.uint64) for h in table["hashes"]]
+    counts = np.concatenate([_unpacked(c.as_py()) for c in table["counts"]]).view(np.int64)
+    hashes = np.concatenate(lists)
+    order = np.argsort(hashes)
+    ordered = hashes[order]
+    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    totals = np.empty(len(hashes), np.int64)
+    totals[order] = np.repeat(np.add.reduceat(counts[order], first), np.diff(np.append(first, len(hashes))))
+    answers = np.split(totals, np.cumsum([len(x) for x in lists])[:-1])
+    return pa.table({"block": table["block"], "range": table["range"], "totals": pa.array([_packed(a) for a in answers], pa.binary())})
+
+
+def _scored(table: pa.Table, answers: pa.Table, order: int) -> pa.Table:
+    """Each row's number of pairs and sum of logarithms, by the totals of its block's n-grams."""
+    grams = ngrams(table["text"], order)
+    totals = np.concatenate([_unpacked(t.as_py()) for t in answers.sort_by("range")["totals"]]).view(np.int64)
+    hashes, rows = grams.hashes[grams.whole], np.broadcast_to(grams.rows, grams.whole.shape)[grams.whole]
+    at = np.argsort(hashes, kind="stable")
+    # Equal n-grams are adjacent now, and among them those of one row.
+    hashes, rows = hashes[at], rows[at]
+    new = np.ones(len(at), bool)
+    new[1:] = hashes[1:] != hashes[:-1]
+    own = new.copy()
+    own[1:] |= rows[1:] != rows[:-1]
+    times = np.diff(np.append(np.flatnonzero(own), len(at)))
+    found = totals[np.cumsum(new)]
+    back = np.empty(len(at), np.int64)
+    total, others = np.zeros((2, *grams.whole.shape), np.int64)
+    back[at] = found
+    total[grams.whole] = back
+    back[at] = found - np.repeat(times, times)
+    others[grams.whole] = back
+    score = np.log(np.maximum(total[0], 1)) - np.log(max(totals[0], 1))
+    for k in range(1, order):
+        known = np.log(np.maximum(others[k, 1:], 1)) - np.log(np.maximum(total[k - 1, :-1], 1))
+        score[1:] = np.where(others[k, 1:] > 0, known, score[1:] + np.where(grams.whole[k, 1:], np.log(BACKOFF), 0))
+    follows = np.append(False, grams.rows[1:] == grams.rows[:-1])[: len(grams.rows)]
+    n = np.bincount(grams.rows[follows], minlength=table.num_rows)
+    sums = np.bincount(grams.rows[follows], score[follows], table.num_rows)
+    return pa.table({"key": table["key"], "n": pa.array(n, pa.int64()), "score": pa.array(sums, pa.float64())})
+
+
+def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", order: int = ORDER, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Per key: ``n_pairs``, ``log_score`` (the sum of natural logarithms) and ``mean_log_score``.
+
+    ``order`` is the number of words in the longest n-grams, two or more.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, data, offsets in text_blocks(batch.column(0)):
-                words, counts = np.unique(segments(data, offsets, lower=True).hashes, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
-
-    words = docs.select(f"`{text}`").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    stepped = words.withColumn("step", F.floor(F.log2("n") * 64)).checkpoint()
-    steps = stepped.groupBy("step").agg(F.count("*").alias("words"), F.sum("n").alias("n")).orderBy(F.desc("step")).collect()
-    kept, lowest = 0, None
-    for step in steps:
-        kept += step.words
-        if kept > size:
-            break
-        lowest = step.step
-    chosen = stepped.where(F.lit(False) if lowest is None else F.col("step") >= lowest).select("word", "n").toArrow()
-    hashes, counts = chosen["word"].to_numpy().view(np.uint64), chosen["n"].to_numpy()
-    order, total = np.argsort(hashes), sum(step.n for step in steps)
-    return Vocabulary(hashes[order], np.append(counts[order], total - counts.sum()), total)
-
-
-def document_pairs(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Each document's distinct word pairs: key, ``pair`` (two 16-bit ids) and ``n``, how often it has it."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, _, data, offsets in text_blocks(batch.column(1)):
-                words = segments(data, offsets, lower=True)
-                ids, rows = shared.value.ids(words.hashes).astype(np.uint64), words.row_of()
-                inside = np.flatnonzero(rows[1:] == rows[:-1])
-                flat = rows[inside].astype(np.uint64) << np.uint64(32) | ids[inside] << np.uint64(16) | ids[inside + 1]
-                flat.sort()
-                first = np.flatnonzero(np.concatenate([[True], flat[1:] != flat[:-1]])[: len(flat)])
-                own = batch.column(0).take(pa.array((flat[first] >> np.uint64(32)).astype(np.int64) + start))
-                pair = (flat[first] & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)
-                yield pa.RecordBatch.from_arrays([own, pa.array(pair), pa.array(np.diff(np.append(first, len(flat))).astype(np.int32))], names=["key", "pair", "n"])
-
-    return docs.select(f"`{key}`", f"`{text}`").mapInArrow(pairs, f"key {docs.schema[key].dataType.simpleString()}, pair int, n int")
-
-
-def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
-    """Per key: ``n_pairs``, ``log_score`` (the sum of natural logarithms) and ``mean_log_score``."""
-    checkpoint_root(docs.sparkSession)
-    vocabulary = count_words(docs, text, min(vocabulary_size, VOCABULARY_SIZE))
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    pairs = document_pairs(docs, vocabulary, key, text)
-    counts = pairs.groupBy("pair").agg(F.sum("n").alias("total"))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs = np.log(np.maximum(shared.value.counts, 1))
-        for batch in batches:
-            pair = batch.column("pair").to_numpy().view(np.uint32)
-            n = batch.column("n").to_numpy()
-            others = batch.column("total").to_numpy() - n
-            known = np.log(np.maximum(others, 1)) - logs[pair >> 16]
-            backed_off = np.log(BACKOFF) + logs[pair & 0xFFFF] - np.log(shared.value.total)
-            table = pa.table([batch.column("key"), pa.array(n, pa.int64()), pa.array(n * np.where(others > 0, known, backed_off))], ["key", "n", "score"])
-            summed = table.group_by("key").aggregate([("n", "sum"), ("score", "sum")]).select(["key", "n_sum", "score_sum"])
-            yield from summed.rename_columns(["key", "n", "score"]).combine_chunks().to_batches()
-
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    blocks = 1 + max(size // block_bytes, min(SPREAD_BLOCKS, size >> 20))
+    block = F.pmod(F.xxhash64(key, text), F.lit(blocks)).alias("block")
+    dealt = docs.select(block, F.col(key).alias("key"), F.col(text).alias("text"))
+    listed = dealt.groupBy("block").applyInArrow(
+        lambda table: _listed(table, order, blocks), "range bigint, block bigint, hashes binary, counts binary"
+    )
+    answers = listed.groupBy("range").applyInArrow(_added_up, "block bigint, range bigint, totals binary")
     kind = docs.schema[key].dataType.simpleString()
-    scored = pairs.join(counts, "pair").select("key", "pair", "n", "total").mapInArrow(score, f"key {kind}, n bigint, score double")
-    every = docs.select(F.col(key).alias("key"), F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("score"))
-    sums = scored.unionByName(every).groupBy("key").agg(F.sum("n").alias("n_pairs"), F.sum("score").alias("log_score"))
+    scored = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        lambda table, totals: _scored(table, totals, order), f"key {kind}, n bigint, score double"
+    )
+    sums = scored.groupBy("key").agg(F.sum("n").alias("n_pairs"), F.sum("score").alias("log_score"))
     mean = F.when(F.col("n_pairs") > 0, F.col("log_score") / F.col("n_pairs"))
     return sums.select(F.col("key").alias(key), "n_pairs", "log_score", mean.alias("mean_log_score"))
 
