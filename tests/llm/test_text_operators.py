@@ -82,6 +82,21 @@ def test_line_rules(line, reason):
     assert quality.line_failure(line) == reason
 
 
+def test_menus_and_lines_without_end_punctuation_fail():
+    menu = ["home", "news", "", "Sport", "Weather"]
+    wrapped = ["The river runs past the old mill and on through all the", "villages that lie below the high hills near", "Lowford."]
+    loose = "one long list of words that never comes to any end at all"
+    lines = [*menu, SENTENCE, "The old mill", SENTENCE, *wrapped, loose]
+    expected = ["navigation", "navigation", None, "navigation", "navigation", *[None] * 6, "punctuation"]
+    assert quality.line_failures(lines) == expected
+
+
+def test_one_entry_per_line_is_no_text(spark):
+    docs = spark.createDataFrame([("\n".join(f"Topic {i}" for i in range(30)),)], "text string")
+    page = quality.clean_documents(docs).first()
+    assert not page.kept and page.n_failed_lines == 30 and not page.base_failed
+
+
 def test_failed_lines_leave_and_heavy_losses_reject(spark):
     words = [f"word{i}" for i in range(60)]
     text = " ".join(words) + "."

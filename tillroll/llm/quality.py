@@ -1,7 +1,9 @@
 """Line-first quality rules for documents.
 
-Every line of a text is judged alone: navigation bars, boilerplate notices,
-symbol clutter, shouting and stuttering fail.  Failed lines are taken out,
+Every line of a text is judged: navigation bars, boilerplate notices, symbol
+clutter, shouting, stuttering and long lines without end punctuation fail.
+Short lines without it are headings when they stand alone, and a menu when
+several follow each other.  Failed lines are taken out,
 and a document that loses too much of its text this way is rejected.  Two
 whole-document rules stand beside that: a minimum number of words, and a
 maximum share of words inside passages that the document repeats.
@@ -12,6 +14,8 @@ batches, so a lost executor costs only its own tasks.
 * A null or empty text has no words and is rejected; its cleaned text is
   null or empty as well.
 * Repeated rows are judged alike, each for itself.
+* A line broken inside a sentence needs no end punctuation, nor does one in Thai
+  or Lao, which have none.
 * Further columns pass through ``clean_documents`` unchanged; ones named like
   a result column are replaced by it.
 """
@@ -46,6 +50,13 @@ class QualityRules:
     max_stutter_share: float = 0.5
     #: Lines of fewer words aren't judged by shares, which mean little there.
     min_line_words: int = 5
+    #: Longest line that can be a heading or a menu's entry.
+    max_heading_words: int = 10
+    max_heading_chars: int = 80
+    #: Least characters of a line that was broken for its width.
+    min_wrapped_chars: int = 40
+    #: So many headings in a row are a menu.
+    min_menu_lines: int = 3
 
 
 #: Phrases that mark a short line as a notice of the site rather than text.
@@ -60,8 +71,11 @@ _SEPARATOR_WORDS = frozenset("| || > >> » • · / \\ - -- – —".split())
 _SYMBOLS = b"#*$%&|<>{}=~^_\\"
 _CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 
+#: A mark that ends or divides a sentence, or a letter of a script without such marks, before closing quotes and brackets.
+_ENDED = re.compile(r"""[.!?…,;:。！？，；：、．｡।॥؟۔،؛።։។။\u0e00-\u0eff]["'”’»“‘›)\]}」』）】*_]*\s*\Z""")
+
 #: Reasons in the order in which they are tested.
-LINE_REASONS = ("navigation", "boilerplate", "symbols", "capitals", "stutter")
+LINE_REASONS = ("navigation", "boilerplate", "symbols", "capitals", "stutter", "punctuation")
 
 MEASURES = T.StructType(
     [
@@ -80,7 +94,7 @@ MEASURES = T.StructType(
 
 
 def line_failure(line: str, rules: QualityRules = QualityRules()) -> str | None:
-    """The first rule that a line breaks, or None.
+    """The first rule that a line breaks by itself, or None.
 
     >>> line_failure("Home | News | Sport | Weather | Contact")
     'navigation'
@@ -106,6 +120,35 @@ def line_failure(line: str, rules: QualityRules = QualityRules()) -> str | None:
     return None
 
 
+def line_failures(lines: list[str], rules: QualityRules = QualityRules()) -> list[str | None]:
+    """The first rule that each line of a text breaks, or None, with regard to its neighbours.
+
+    >>> line_failures(["Home", "News", "", "Sport", "It rained all day."])
+    ['navigation', 'navigation', None, 'navigation', None]
+    """
+    reasons = [line_failure(line, rules) for line in lines]
+    menu: list[int] = []
+    for i, line in enumerate([*lines, "."]):
+        bare = line.strip()
+        if not bare:
+            continue
+        ended = _ENDED.search(bare[-20:])
+        if not ended and i + 1 < len(lines) and len(bare) >= rules.min_wrapped_chars:
+            # Broken inside a sentence: this line or the next one starts with a small letter.
+            after = lines[i + 1].strip()
+            ended = bool(after) and (after[0].islower() or bare[0].islower())
+        if not ended and len(bare) <= rules.max_heading_chars and len(bare.split()) <= rules.max_heading_words:
+            menu.append(i)
+            continue
+        if len(menu) >= rules.min_menu_lines:
+            for k in menu:
+                reasons[k] = reasons[k] or "navigation"
+        menu = []
+        if not ended:
+            reasons[i] = reasons[i] or "punctuation"
+    return reasons
+
+
 def _repeated_words(hashes: np.ndarray, first: np.ndarray, rows: np.ndarray, window: int) -> np.ndarray:
     """Per row: words inside a run of ``window`` words that the row has twice or more."""
     n = len(hashes)
@@ -149,10 +192,11 @@ def _measure(texts: pa.Array, rules: QualityRules) -> Iterator[pa.RecordBatch]:
         clean, failed, lost = [], [], []
         for text in texts[start:stop].to_pylist():
             kept_lines, gone, gone_chars, chars = [], 0, 0, 0
-            for line in (text or "").split("\n"):
+            lines = (text or "").split("\n")
+            for line, failure in zip(lines, line_failures(lines, rules)):
                 size = len(line.strip())
                 chars += size
-                if line_failure(line, rules):
+                if failure:
                     gone += 1
                     gone_chars += size
                 else:
