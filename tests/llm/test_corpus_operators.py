@@ -64,6 +64,17 @@ def test_near_duplicates_match_all_pairs(spark, small):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark, scratch):
+    text, other = (" ".join(f"{w}{i}" for i in range(40)) for w in ("river", "hill"))
+    docs = spark.createDataFrame([(None, text), (None, text), (1, text), (1, text), (5, text), (5, other)], "doc_id long, text string")
+    docs.write.parquet(f"{scratch}/docs")
+    written = spark.read.parquet(f"{scratch}/docs")
+    assert "file_path" in near_duplicates.numbered_rows(written)._jdf.queryExecution().toString()
+    for source in (docs, written):
+        kept = near_duplicates.near_duplicate_stage(spark, source, "")
+        assert sorted(r.text for r in kept.collect()) == [other, text]
+
+
 def test_components_of_a_long_path(spark):
     edges = [(i, i + 1) for i in range(0, 60)] + [(100, 101), (101, 100), (5, 5), (None, 3)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "node long, root long")).collect()}

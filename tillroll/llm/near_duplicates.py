@@ -313,11 +313,25 @@ def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicate_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"), settings=JoinSettings(shingle_words=4))
 
 
-def near_duplicate_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each near-duplicate group.
+def numbered_rows(docs: DataFrame) -> DataFrame:
+    """The columns as ``column_0`` and so on, and a unique number ``row`` that stays the same in every scan.
 
-    ``doc_id`` names a document: rows that share one stay or go together, and
-    rows without one, which nothing could tell apart, stay.
+    Rows of Parquet files are numbered by file and place; any other table is checkpointed with its numbers.
     """
-    dropped = near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*(f"`{c}`" for c in docs.columns))
+    columns = [F.col(f"`{c}`").alias(f"column_{i}") for i, c in enumerate(docs.columns)]
+    source = docs._jdf.queryExecution().analyzed()
+    if not (source.children().isEmpty() and source.simpleString(1).endswith(" parquet")):
+        checkpoint_root(docs.sparkSession)
+        return docs.select(*columns, F.monotonically_increasing_id().alias("row")).checkpoint()
+    place = docs.metadataColumn("_metadata")
+    files = sorted(r.file for r in docs.select(place["file_path"].alias("file")).distinct().collect())
+    numbers = docs.sparkSession.createDataFrame([(f, i << 40) for i, f in enumerate(files)], "file string, before long")
+    placed = docs.select(*columns, place["file_path"].alias("file"), place["row_index"].alias("at"))
+    return placed.join(F.broadcast(numbers), "file").withColumn("row", F.col("before") + F.col("at")).drop("file", "before", "at")
+
+
+def near_duplicate_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One row of each near-duplicate group, whatever the rows' ``doc_id``."""
+    rows = numbered_rows(docs)
+    dropped = near_duplicate_groups(rows, "row", f"column_{docs.columns.index('text')}").where(~F.col("kept")).select("row")
+    return rows.join(dropped, "row", "left_anti").select(*(F.col(f"column_{i}").alias(c) for i, c in enumerate(docs.columns)))
