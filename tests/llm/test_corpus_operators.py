@@ -64,6 +64,17 @@ def test_near_duplicates_match_all_pairs(spark, small):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_large_nodes_branch_differently():
+    draw = np.random.default_rng(5)
+    one = draw.integers(0, 256, (1000, 128), np.uint8)
+    two = np.where(draw.random(one.shape) < 0.8, one, draw.integers(0, 256, one.shape, np.uint8))
+    marks, forest = np.concatenate([one, two]), near_duplicates._Forest(2000)
+    for node in (-7, 11, 2**62, -(2**63)):
+        near_duplicates._branch(np.arange(2000), marks, forest, near_duplicates.JoinSettings(), node)
+    roots = forest.roots()
+    assert (roots[:1000] == roots[1000:]).all() and len(set(roots)) == 1000
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark, scratch):
     text, other = (" ".join(f"{w}{i}" for i in range(40)) for w in ("river", "hill"))
     docs = spark.createDataFrame([(None, text), (None, text), (1, text), (1, text), (5, text), (5, other)], "doc_id long, text string")

@@ -178,24 +178,28 @@ class _Forest:
         return np.array([self.root(i) for i in range(len(self.parent))], np.int64)
 
 
-def _branch(at: np.ndarray, marks: np.ndarray, forest: _Forest, settings: JoinSettings, level: int = 0) -> None:
-    """Connect the similar members of a node."""
+def _branch(at: np.ndarray, marks: np.ndarray, forest: _Forest, settings: JoinSettings, node: int, level: int = 0) -> None:
+    """Connect the similar members of a node.
+
+    Each node branches on tokens of its own choice, so what one separates the others still connect.
+    """
     while len(at) > settings.small_node:
         # Members close to a pivot leave with it.  Whatever is similar to one of them is not
         # far from the pivot either (the distance is a metric) and has been connected to it.
         near = (marks[at] == marks[at[0]]).mean(1)
         forest.join((int(at[0]), int(b)) for b in at[near >= settings.near_agreement + settings.min_agreement - 1])
         left = at[near < settings.near_agreement]
-        if 10 * len(left) > 9 * len(at):
+        if 10 * len(left) > 9 * len(at) and 3 * level + 3 <= settings.sketch_bytes:
             # Hardly any: branch on three further minwise tokens, if they tell the members apart.
             children = []
-            for k in range(3):
-                token = marks[left, int(_seed(10 * level + k) % np.uint64(settings.sketch_bytes))]
+            places = np.argsort(mix(np.arange(settings.sketch_bytes, dtype=np.uint64) ^ np.uint64(node % 2**64)))
+            for place in places[3 * level : 3 * level + 3]:
+                token = marks[left, place]
                 order = np.argsort(token, kind="stable")
                 children += np.split(left[order], np.flatnonzero(np.diff(token[order])) + 1)
             if 2 * max(map(len, children)) <= len(left):
                 for child in children:
-                    _branch(child, marks, forest, settings, level + 1)
+                    _branch(child, marks, forest, settings, node, level + 1)
                 return
         at = left
     for lag in range(1, len(at)):
@@ -224,7 +228,7 @@ def candidate_links(classes: DataFrame, settings: JoinSettings) -> DataFrame:
             alike = pairs[(marks[pairs] == marks[pairs + 1]).mean(1) >= settings.min_agreement]
             forest.join(zip(alike.tolist(), (alike + 1).tolist()))
             for k in np.flatnonzero(sizes > 2):
-                _branch(np.arange(edges[k], edges[k + 1]), marks, forest, settings)
+                _branch(np.arange(edges[k], edges[k + 1]), marks, forest, settings, int(columns[0][edges[k]]))
             roots = forest.roots()
             linked = np.flatnonzero(roots != np.arange(len(roots)))
             keys = table["key"].combine_chunks()
