@@ -164,6 +164,13 @@ def test_base_spans_match_the_plain_patterns():
         assert pii.base_spans(text) == brute_spans(text)
 
 
+def test_very_long_digit_runs_are_judged_like_others():
+    for digit, n_addresses in (("0", 1), ("1", 0)):
+        text = digit * 5000 + ".1.1.1"
+        assert [kind for kind, _, _ in pii.base_spans(text)] == [1] * n_addresses
+        assert len(pii.candidates(text)) >= n_addresses
+
+
 def test_personal_data_is_found_and_masked(spark):
     # Made-up addresses and numbers.
     texts = ["Mail ann@example.com or call +1 (555) 010-7788 today", "Contact bob (at) example (dot) org for more", "version 10.2.3.4 of it", None, "", "nothing here"]

@@ -113,7 +113,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
         spans += ((0, *x) for x in _addresses(text, ((m.start(), m.end()) for m in re.finditer("@", text)), _DOMAIN))
     if not _DIGIT.search(text):
         return spans
-    spans += ((1, *m.span()) for m in _IP.finditer(text) if all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in m[0].split(".")))
+    spans += ((1, *m.span()) for m in _IP.finditer(text) if all(len(part := x.lstrip("0")) <= 3 and int(part or 0) <= 255 for x in m[0].split(".")))
     spans += ((2, *m.span()) for m in _CARD.finditer(text) if m.end() - m.start() >= 13 and 13 <= len(d := _digits(m[0])) <= 19 and luhn_valid(d))
     if "+" in text:
         spans += ((3, *m.span()) for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15)
@@ -124,7 +124,7 @@ def _gazetteer(kind: int, span: str) -> int:
     if kind == 0:
         return int(re.split(r"[^A-Za-z0-9]+", span.rstrip("-)]"))[-1].lower() in _ENDINGS)
     if kind == 1:
-        return int(int(span.split(".")[0]) not in _SPECIAL_IP)
+        return int(int(span.split(".")[0].lstrip("0") or 0) not in _SPECIAL_IP)
     if kind == 2:
         return int(span[0] in "3456")  # the large card issuers
     return -1
