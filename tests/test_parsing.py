@@ -26,7 +26,8 @@ def one_column(spark, values):
 @pytest.mark.parametrize(
     "text, expected",
     [("6", 6), (" 6 ", 6), ("6.0", 6), ("6.7", 6), ("-3", -3), ("+4", 4), ("1e2", None), ("n/a", None),
-     ("3000000000", None), ("2147483647", 2147483647), ("", None), (None, None), ("6.", None), (".5", None)],
+     ("3000000000", None), ("2147483647", 2147483647), ("", None), (None, None), ("6.", None), (".5", None),
+     ("6\n", None), ("9" * 5000, None), ("0" * 5000 + "6", 6)],
 )
 def test_quantity(spark, text, expected):
     assert one_column(spark, [text]).select(parse_quantity("v")).first()[0] == expected
@@ -36,7 +37,9 @@ def test_quantity(spark, text, expected):
     "text, expected",
     [("2,50", D("2.5")), ("2.5", D("2.5")), (" 2,50 ", D("2.5")), ("0,001", D("0.001")), ("1,00005", D("1.0001")),
      ("-0,5", D("-0.5")), ("1e2", D("100")), ("1.234,56", None), ("NaN", None), ("Infinity", None), ("n/a", None),
-     ("100000000000000", None), (None, None)],
+     ("100000000000000", None), (None, None), ("2,5\n", None), ("1e-1000000000", D(0)), ("-7,5e-99999999", D(0)),
+     ("1e" + "9" * 5000, None), ("1e-" + "9" * 5000, D(0)), ("0e999999999", D(0)), ("0,00e-7", D(0)), ("1e999999", None),
+     ("1" + "0" * 100 + "e-98", D(100)), ("0," + "0" * 60 + "25e62", D(25)), ("5e-5", D("0.0001")), ("9" * 5000, None)],
 )
 def test_decimal_comma_price(spark, text, expected):
     assert one_column(spark, [text]).select(parse_decimal_comma("v")).first()[0] == expected
@@ -46,7 +49,8 @@ def test_decimal_comma_price(spark, text, expected):
     "text, expected",
     [("03/01/2011 08:26", dt.datetime(2011, 1, 3, 8, 26)), ("29/02/2024 23:59", dt.datetime(2024, 2, 29, 23, 59)),
      ("1/2/2011 8:26", None), ("31/02/2011 10:00", None), ("2023-02-01 08:26", None), ("03/01/2011 08:26 ", None),
-     ("unknown", None), (None, None)],
+     ("unknown", None), (None, None), ("01/02/+12011 08:26", None), ("01/02/-2011 08:26", None), ("01/02/2011 08:26\n", None),
+     ("9" * 5000, None)],
 )
 def test_invoice_ts_is_strict_and_utc(spark, text, expected):
     got = one_column(spark, [text]).select(F.date_format(parse_invoice_ts("v"), "yyyy-MM-dd HH:mm")).first()[0]

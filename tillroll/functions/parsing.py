@@ -14,15 +14,24 @@ from tillroll.schema import PRICE_TYPE
 
 #: Quantity text after trimming: optional sign, digits, optional '.digits'.
 #: Group 1 is the integer part that the quantity keeps.
-QUANTITY_PATTERN = r"^([+-]?[0-9]+)([.][0-9]+)?$"
+QUANTITY_PATTERN = r"^([+-]?[0-9]+)([.][0-9]+)?\z"
 
-#: Unit price text after ',' -> '.' and trimming: optional sign, digits,
-#: optional '.digits' fraction, optional exponent.
-PRICE_PATTERN = r"^[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?$"
+#: Unit price text after ',' -> '.' and trimming: optional sign, digits and
+#: optional '.digits' fraction.
+PRICE_PATTERN = r"^[+-]?[0-9]+([.][0-9]+)?\z"
+
+#: The same with an exponent, whose sign and digits are groups 2 and 3.
+EXPONENT_PRICE_PATTERN = r"^[+-]?[0-9]+([.][0-9]+)?[eE]([+-]?)([0-9]+)\z"
+
+#: A price of no value, whatever its exponent.
+ZERO_PATTERN = r"^[+-]?[0.]+[eE]"
 
 #: Day-first wall-clock format of raw invoice dates.
 DEFAULT_TS_FORMAT = "dd/MM/yyyy HH:mm"
 
+#: Text in the default format; date parsers also take signed and longer years.
+DEFAULT_TS_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}\z"
+
 #: Prefix that marks a cancellation invoice (case-sensitive).
 CANCELLATION_PREFIX = "C"
 
@@ -52,7 +61,13 @@ def parse_decimal_comma(c: Column | str) -> Column:
     or more.
     """
     text = F.trim(F.translate(_col(c), ",", "."))
-    return F.when(text.rlike(PRICE_PATTERN), text.try_cast(PRICE_TYPE))
+    # An exponent that outweighs all digits leaves nothing or too much.  It is
+    # judged by its size, since casting such text fails or takes very long.
+    exponent = F.coalesce(F.regexp_extract(text, EXPONENT_PRICE_PATTERN, 3).try_cast("long"), F.lit(2**62))
+    outweighs = exponent > F.length(text) + PRICE_TYPE.precision
+    vanishes = text.rlike(ZERO_PATTERN) | (outweighs & (F.regexp_extract(text, EXPONENT_PRICE_PATTERN, 2) == "-"))
+    with_exponent = F.when(vanishes, F.lit(0).cast(PRICE_TYPE)).when(~outweighs, text.try_cast(PRICE_TYPE))
+    return F.when(text.rlike(PRICE_PATTERN), text.try_cast(PRICE_TYPE)).when(text.rlike(EXPONENT_PRICE_PATTERN), with_exponent)
 
 
 def parse_invoice_ts(c: Column | str, fmt: str = DEFAULT_TS_FORMAT) -> Column:
@@ -62,7 +77,10 @@ def parse_invoice_ts(c: Column | str, fmt: str = DEFAULT_TS_FORMAT) -> Column:
     the session time zone.  Unpadded, ISO-formatted and impossible dates
     give NULL.
     """
-    return F.try_to_timestamp(F.concat(_col(c), F.lit(" +0000")), F.lit(f"{fmt} Z"))
+    text = _col(c)
+    if fmt == DEFAULT_TS_FORMAT:
+        text = F.when(text.rlike(DEFAULT_TS_PATTERN), text)
+    return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(f"{fmt} Z"))
 
 
 def is_cancellation(invoice_no: Column | str) -> Column:
