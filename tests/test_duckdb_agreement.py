@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.helpers import assert_same_rows, duck_rows
-from tillroll.operators import cleaning, metrics, products, ranking, retention, rfm, series
+from tillroll.operators import cleaning, metrics, names, products, ranking, retention, rfm, series
 from tillroll.plans import jobs
 
 CASES = {
@@ -24,6 +24,10 @@ CASES = {
     "rejects_by_reason": (jobs.rejects_by_reason, cleaning.REJECTS_BY_REASON_SQL),
     "rejects_by_reason_and_month": (jobs.rejects_by_reason_and_month, cleaning.REJECTS_BY_REASON_AND_MONTH_SQL),
     "net_product_sales": (jobs.net_product_sales, products.NET_PRODUCT_SALES_SQL),
+    "pareto_products": (jobs.pareto_products, products.PARETO_PRODUCTS_SQL),
+    "price_history": (jobs.price_history, products.PRICE_HISTORY_SQL),
+    "renamed_products": (jobs.renamed_products, names.RENAMED_PRODUCTS_SQL),
+    "active_customers_by_period": (jobs.active_customers_by_period, retention.ACTIVE_CUSTOMERS_BY_PERIOD_SQL),
     "bought_together": (jobs.bought_together, products.BOUGHT_TOGETHER_SQL),
     "cohort_retention": (jobs.cohort_retention, retention.COHORT_RETENTION_SQL),
     "export_parquet": (jobs.export_parquet, cleaning.CLEAN_SALES_SQL),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.config import case_sensitive_session, checkpoint_root, scratch_dir
-from tillroll.operators import cleaning, metrics, products, ranking, retention, rfm, series
+from tillroll.operators import cleaning, metrics, names, products, ranking, retention, returns, rfm, series
 from tillroll.operators.sampling import sample_batches as _sample_batches
 from tillroll.plans import feed, report
 from tillroll.sources.csv import write_csv_batches as _write_csv_batches
@@ -189,6 +189,26 @@ def net_product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.net_product_sales(_raw(spark, tables_dir))
 
 
+def match_cancellations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cancellation with the sales it takes back, first in, first out."""
+    return returns.match_cancellations(_raw(spark, tables_dir))
+
+
+def pareto_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fewest products that bring in 80% of revenue."""
+    return products.pareto_products(_clean(spark, tables_dir))
+
+
+def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's price over time, one row per period."""
+    return products.price_history(_clean(spark, tables_dir))
+
+
+def renamed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of product names that differ by case or at most two characters."""
+    return names.renamed_products(cleaning.accepted_lines(_raw(spark, tables_dir)))
+
+
 def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products that share at least 1% of all invoices."""
     return products.bought_together(cleaning.accepted_lines(_raw(spark, tables_dir)))
@@ -222,6 +242,12 @@ def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retention.cohort_retention(cleaning.accepted_lines(_raw(spark, tables_dir)))
 
 
+def active_customers_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different customers in every span of months, answered from a stored summary of the lines."""
+    summary = f"{scratch_dir(spark, 'retention')}/purchase_gaps"
+    return retention.active_customers_by_period(_export_parquet(retention.purchase_gaps(cleaning.accepted_lines(_raw(spark, tables_dir))), summary))
+
+
 def segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers and mean monetary value per segment."""
     return rfm.segment_summary(rfm.rfm_segments(_clean(spark, tables_dir)))
