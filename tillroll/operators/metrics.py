@@ -18,9 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import utc_month, utc_weekday_name, utc_year
+from tillroll.functions.calendar import utc_date, utc_month, utc_weekday_name, utc_year
 from tillroll.functions.money import HALF_UP_MEAN_SQL, half_up_mean, money_mean, money_sum
-from tillroll.operators.cleaning import with_clean_sales
+from tillroll.operators.cleaning import CLEAN_SALES_SQL, with_clean_sales
 
 #: log2 of the HyperLogLog sketch buckets: 2^14 buckets give a relative
 #: standard error near 0.8%, well inside a 5% error band, in about 8 KB.
@@ -170,3 +170,30 @@ def approx_monthly_orders(clean: DataFrame) -> DataFrame:
         .agg(money_sum("line_total").alias("revenue"), approx_distinct("invoice_no").alias("orders"))
         .orderBy(F.asc_nulls_first("year"), F.asc_nulls_first("month"))
     )
+
+
+#: Revenue per country and month with totals over months, countries and both.
+REVENUE_WITH_SUBTOTALS_SQL = f"""
+SELECT CASE WHEN g = 3 THEN 'all' WHEN g = 2 THEN 'month' WHEN g = 1 THEN 'country' ELSE 'country and month' END AS level, country, month, revenue, orders
+FROM (SELECT grouping(country, month) AS g, country, month, sum(line_total)::DECIMAL(38,2) AS revenue, count(DISTINCT invoice_no) AS orders
+      FROM (SELECT *, date_trunc('month', invoice_ts)::DATE AS month FROM ({CLEAN_SALES_SQL}))
+      GROUP BY GROUPING SETS ((country, month), (country), (month), ()))
+"""
+
+
+def revenue_with_subtotals(clean: DataFrame) -> DataFrame:
+    """Revenue and orders per country and month, per country, per month and in all, from one reading.
+
+    ``level`` tells which of them a row is: a null country or month is a total
+    in some rows and a missing value in others.  Lines are added up per invoice, country
+    and month first, so an order is one row however many totals it counts in.
+    """
+    month = F.trunc(utc_date(F.col("invoice_ts")), "month")
+    invoices = clean.groupBy("country", month.alias("month"), "invoice_no").agg(F.sum("line_total").alias("line_total"))
+    sets = [(F.col("country"), F.col("month")), (F.col("country"),), (F.col("month"),), ()]
+    totals = invoices.groupingSets(sets, "country", "month").agg(
+        F.grouping_id().alias("_set"), money_sum("line_total").alias("revenue"), F.count_distinct("invoice_no").alias("orders")
+    )
+    level = F.element_at(F.array(*map(F.lit, ("country and month", "country", "month", "all"))), (F.col("_set") + 1).cast("int"))
+    # The grand total has a row even without lines.
+    return totals.select(level.alias("level"), "country", "month", "revenue", "orders").where("revenue IS NOT NULL")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.config import case_sensitive_session, checkpoint_root, scratch_dir
-from tillroll.operators import cleaning, metrics, names, products, ranking, retention, returns, rfm, series
+from tillroll.operators import cleaning, lifetime_value, metrics, names, products, ranking, retention, returns, rfm, series
 from tillroll.operators.sampling import sample_batches as _sample_batches
 from tillroll.plans import feed, report
 from tillroll.sources.csv import write_csv_batches as _write_csv_batches
@@ -138,6 +138,11 @@ def monthly_revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFram
     return metrics.monthly_revenue_by_country(_clean(spark, tables_dir))
 
 
+def revenue_with_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per country and month with all totals."""
+    return metrics.revenue_with_subtotals(_clean(spark, tables_dir))
+
+
 def approx_global_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline figures with sketch-based distinct counts."""
     return metrics.approx_global_kpis(_clean(spark, tables_dir))
@@ -248,6 +253,11 @@ def active_customers_by_period(spark: SparkSession, tables_dir: str) -> DataFram
     return retention.active_customers_by_period(_export_parquet(retention.purchase_gaps(cleaning.accepted_lines(_raw(spark, tables_dir))), summary))
 
 
+def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and revenue to expect from every customer."""
+    return lifetime_value.customer_lifetime_value(_clean(spark, tables_dir))
+
+
 def segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers and mean monetary value per segment."""
     return rfm.segment_summary(rfm.rfm_segments(_clean(spark, tables_dir)))
@@ -325,6 +335,11 @@ def stream_feed_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- stream feed monitoring -------------------------------------------------
 
 
+def feed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the export that the feed brought, missed or repeated, by country."""
+    return arrival.feed_reconciliation(_raw(spark, tables_dir), read_table(spark, tables_dir, "stream_lines"))
+
+
 def late_chunk_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chunk files of the stream's landing log that arrived after a later-named file."""
     return arrival.late_chunk_files(read_table(spark, tables_dir, "stream_lines"))

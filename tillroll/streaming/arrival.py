@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.config import checkpoint_root
+from tillroll.schema import RAW_COLUMNS
 
 #: DuckDB SQL over a view ``stream_lines``: files overtaken by a later-named file.
 LATE_CHUNK_FILES_SQL = """
@@ -79,3 +80,34 @@ def late_chunk_files(lines: DataFrame, partitions: int | None = None) -> DataFra
             ((F.unix_micros("landed_at") - F.unix_micros("overtaken_at")) / 1e6).alias("delay_seconds"),
         )
     )
+
+
+#: Different lines of the export and the feed, by country.
+FEED_RECONCILIATION_SQL = f"""
+WITH lines AS (
+  SELECT {", ".join(RAW_COLUMNS)}, count(*) FILTER (exported) AS exported, count(*) FILTER (NOT exported) AS fed
+  FROM (SELECT {", ".join(RAW_COLUMNS)}, true AS exported FROM invoice_lines UNION ALL SELECT {", ".join(RAW_COLUMNS)}, false FROM stream_lines)
+  GROUP BY ALL)
+SELECT Country AS country, count(*) FILTER (exported > 0) AS export_lines, count(*) FILTER (exported > 0 AND fed > 0) AS arrived_lines,
+       count(*) FILTER (fed = 0) AS missing_lines, count(*) FILTER (exported = 0) AS unknown_lines,
+       coalesce(sum(fed - 1) FILTER (fed > 0), 0)::BIGINT AS repeated_lines
+FROM lines GROUP BY Country
+"""
+
+
+def feed_reconciliation(export: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per country, which different lines of ``export`` the ``feed`` brought, and what else it brought.
+
+    Lines are compared by their raw text, null equal to null.  Both tables are
+    counted together, per distinct line, so there is no join and many copies of a line are one row.
+    """
+    side = lambda lines, exported: lines.select(*RAW_COLUMNS, F.lit(exported).alias("_exported"), F.lit(1 - exported).alias("_fed"))
+    both = side(export, 1).unionByName(side(feed, 0))
+    lines = both.groupBy(*RAW_COLUMNS).agg(F.sum("_exported").alias("exported"), F.sum("_fed").alias("fed"))
+    return lines.groupBy(F.col("Country").alias("country")).agg(
+        F.count_if(F.col("exported") > 0).alias("export_lines"),
+        F.count_if((F.col("exported") > 0) & (F.col("fed") > 0)).alias("arrived_lines"),
+        F.count_if(F.col("fed") == 0).alias("missing_lines"),
+        F.count_if(F.col("exported") == 0).alias("unknown_lines"),
+        F.sum(F.greatest(F.col("fed") - 1, F.lit(0))).alias("repeated_lines"),
+    )
