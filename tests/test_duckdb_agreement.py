@@ -37,6 +37,7 @@ CASES = {
     "weekday_revenue": (jobs.weekday_revenue, metrics.WEEKDAY_REVENUE_SQL),
     "latest_sale_ts": (jobs.latest_sale_ts, metrics.LATEST_SALE_TS_SQL),
     "monthly_revenue_by_country": (jobs.monthly_revenue_by_country, metrics.MONTHLY_REVENUE_BY_COUNTRY_SQL),
+    "revenue_with_subtotals": (jobs.revenue_with_subtotals, metrics.REVENUE_WITH_SUBTOTALS_SQL),
     "top_products_by_revenue": (jobs.top_products_by_revenue, ranking.TOP_PRODUCTS_BY_REVENUE_SQL),
     "top_products_by_quantity": (jobs.top_products_by_quantity, ranking.TOP_PRODUCTS_BY_QUANTITY_SQL),
     "top_customers": (jobs.top_customers, ranking.TOP_CUSTOMERS_SQL),

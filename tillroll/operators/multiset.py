@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest number of copies one generated row expands into inside one task.
+#: Copies that one generated row expands into inside one task, or more for counts over its square.
 DEFAULT_CHUNK = 4096
 
 
@@ -18,7 +18,8 @@ def repeat_rows(df: DataFrame, count_col: str, chunk: int = DEFAULT_CHUNK) -> Da
     over the cluster and only then expanded, so no task emits more than
     ``chunk`` copies of one row per descriptor.  The spread uses an explicit
     partition count: descriptors are tiny, and a size-based adaptive
-    coalesce would otherwise put them all back into one task.
+    coalesce would otherwise put them all back into one task.  Chunks grow
+    with the square root of the count, so the descriptors stay few as well.
     """
     others = [c for c in df.columns if c != count_col]
     n = F.col(count_col).cast("long")
@@ -26,10 +27,11 @@ def repeat_rows(df: DataFrame, count_col: str, chunk: int = DEFAULT_CHUNK) -> Da
         int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
         df.sparkSession.sparkContext.defaultParallelism,
     )
+    size = F.greatest(F.lit(chunk), F.ceil(F.sqrt(n))).cast("long")
     chunks = (
         df.filter(n > 0)
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(n / chunk) - 1)))
-        .withColumn("_copies", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk))
+        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(n / size) - 1)))
+        .withColumn("_copies", F.least(size, n - F.col("_chunk") * size))
         .repartition(partitions, "_chunk", *others)
     )
     return chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))).select(

@@ -6,9 +6,8 @@ and restarts on the same checkpoint, the table equals ``clean_sales`` over all
 files that have arrived.
 
 The state holds one key per clean line, for good, spread over the session's
-shuffle partitions.  For more than fits executor memory, set
-``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider
-before the first run.
+shuffle partitions.  It is kept by RocksDB on the executors' disks, since it
+outgrows their memory.
 """
 
 from __future__ import annotations
@@ -23,6 +22,9 @@ from tillroll.streaming.tables import drain_to_parquet
 #: The batch cleaning over every streamed line.
 STREAM_CLEAN_SALES_SQL = CLEAN_SALES_SQL.replace("FROM invoice_lines", "FROM stream_lines")
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def update_clean_sales(
     spark: SparkSession,
@@ -35,4 +37,9 @@ def update_clean_sales(
 ) -> DataFrame:
     """Add the new clean lines of all files that have arrived in ``folder`` to ``table``; return the table."""
     lines = stream_sales_csv(spark, folder, encoding, max_files_per_trigger)
-    return drain_to_parquet(accepted_lines(lines, fmt).dropDuplicates(), table, checkpoint)
+    previous = spark.conf.get(STATE_STORE_SETTING, None)
+    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)  # a query keeps the settings that it starts with
+    try:
+        return drain_to_parquet(accepted_lines(lines, fmt).dropDuplicates(), table, checkpoint)
+    finally:
+        spark.conf.unset(STATE_STORE_SETTING) if previous is None else spark.conf.set(STATE_STORE_SETTING, previous)
