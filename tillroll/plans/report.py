@@ -1,8 +1,9 @@
 """The batch sales report: clean once, analyse, export.
 
 The raw lines are cleaned once and the clean table is written as Parquet
-to a work folder on shared storage; every analysis then reads that table.
-A written table, unlike a cache, survives executor loss and lets each
+to a work folder on shared storage.  It is read twice, to add it up per invoice and
+per product; every analysis then reads those much smaller tables, written
+there too.  A written table, unlike a cache, survives executor loss and lets each
 analysis read only the columns it needs.
 
 Five results are exported as Parquet tables, replacing earlier ones:
@@ -28,6 +29,7 @@ from tillroll.config import scratch_dir
 from tillroll.functions.money import money_sum
 from tillroll.functions.parsing import DEFAULT_TS_FORMAT
 from tillroll.operators import cleaning, metrics, ranking, rfm, series
+from tillroll.operators.totals import SalesTotals, kpis_from_totals, mean_line_value, sales_totals
 from tillroll.plans.ingest import ingest_clean_sales
 from tillroll.sources.files import remove_own_dir
 
@@ -55,9 +57,8 @@ UNION ALL SELECT 'revenue_by_country', count(*) FROM ({ranking.REVENUE_BY_COUNTR
 
 @dataclass
 class SalesReport:
-    """Lazy result tables of one report over one clean sales table."""
+    """Lazy result tables of one report."""
 
-    clean: DataFrame
     global_kpis: DataFrame
     avg_order_value: DataFrame
     monthly_revenue: DataFrame
@@ -86,23 +87,23 @@ class SalesReport:
 
 
 def build_report(
-    clean: DataFrame, top_products_n: int = 10, per_country_n: int = 5, customers_n: int = 10, countries_n: int = 15
+    totals: SalesTotals, top_products_n: int = 10, per_country_n: int = 5, customers_n: int = 10, countries_n: int = 15
 ) -> SalesReport:
-    """All report tables over ``clean`` (RFM quartiles are materialised here)."""
-    segments = rfm.rfm_segments(clean)
+    """All report tables from sales totals (RFM quartiles are materialised here)."""
+    invoices, products = totals.invoices, totals.products
+    segments = rfm.rfm_segments(invoices)
     return SalesReport(
-        clean=clean,
-        global_kpis=metrics.global_kpis(clean),
-        avg_order_value=metrics.avg_order_value(clean),
-        monthly_revenue=metrics.monthly_revenue(clean),
-        weekday_revenue=metrics.weekday_revenue(clean),
-        top_products=ranking.top_products_by_revenue(clean, top_products_n),
-        top_products_by_quantity=ranking.top_products_by_quantity(clean, top_products_n),
-        top_products_by_country=ranking.top_products_by_country(clean, per_country_n),
-        top_customers=ranking.top_customers(clean, customers_n),
+        global_kpis=kpis_from_totals(totals),
+        avg_order_value=metrics.avg_order_value(invoices),
+        monthly_revenue=metrics.monthly_revenue(invoices),
+        weekday_revenue=metrics.weekday_revenue(invoices),
+        top_products=ranking.top_products_by_revenue(products, top_products_n),
+        top_products_by_quantity=ranking.top_products_by_quantity(products, top_products_n),
+        top_products_by_country=ranking.top_products_by_country(products, per_country_n),
+        top_customers=ranking.top_customers(invoices, customers_n, mean_line_value()),
         rfm_segments=segments,
         segment_summary=rfm.segment_summary(segments),
-        revenue_by_country=ranking.revenue_by_country(clean, countries_n),
+        revenue_by_country=ranking.revenue_by_country(invoices, countries_n),
     )
 
 
@@ -124,9 +125,16 @@ def _write_all(tables: dict[str, tuple[DataFrame, str]]) -> None:
         list(pool.map(write, tables))
 
 
-def export_report(clean: DataFrame, out_dir: str) -> None:
-    """Compute the report over ``clean`` and write its tables below ``out_dir``, replacing earlier ones."""
-    report, root = build_report(clean), out_dir.rstrip("/")
+def write_totals(clean: DataFrame, work_dir: str) -> SalesTotals:
+    """Write the totals of ``clean`` below ``work_dir`` and return the written tables."""
+    totals, root = sales_totals(clean), work_dir.rstrip("/")
+    _write_all({name: (getattr(totals, name), f"{root}/{name}") for name in ("invoices", "products")})
+    return SalesTotals(*(clean.sparkSession.read.parquet(f"{root}/{name}") for name in ("invoices", "products")))
+
+
+def export_report(totals: SalesTotals, out_dir: str) -> None:
+    """Compute the report and write its tables below ``out_dir``, replacing earlier ones."""
+    report, root = build_report(totals), out_dir.rstrip("/")
     writes = {name: (df, f"{root}/{name}") for name, df in report.exports().items()}
     writes.update({f"_summaries/{n}": (df, f"{root}/_summaries/{n}") for n, df in report.summaries().items()})
     _write_all(writes)
@@ -155,7 +163,7 @@ def sales_report(
     """
     spark = raw.sparkSession
     work = work_dir or scratch_dir(spark, "sales-report")
-    export_report(write_clean_once(raw, work, fmt), out_dir)
+    export_report(write_totals(write_clean_once(raw, work, fmt), work), out_dir)
     if work_dir is None:
         remove_own_dir(spark, work)
     return exported_totals(spark, out_dir).drop("revenue")
@@ -171,7 +179,8 @@ def csv_sales_report(
     """
     work = scratch_dir(spark, "csv-sales-report")
     funnel = f"{out_dir.rstrip('/')}/_summaries/cleaning_funnel"
-    export_report(ingest_clean_sales(spark, paths_by_encoding, f"{work}/clean_sales", fmt, funnel).clean, out_dir)
+    clean = ingest_clean_sales(spark, paths_by_encoding, f"{work}/clean_sales", fmt, funnel).clean
+    export_report(write_totals(clean, work), out_dir)
     remove_own_dir(spark, work)
     return exported_totals(spark, out_dir)
 
