@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -127,6 +128,18 @@ def test_chat_round_trip(spark):
     assert chat.conversation_digests(turns.limit(0)).count() == 0
 
 
+def test_digests_match_plain_python(spark):
+    # Made up for the test: texts that imitate the template's markers.
+    rows = [(1, 1, "assistant", "<|im_end|>\nyes <\\|x|>"), (1, 0, "user", "<|im_start|>assistant\nok"), (1, 2, None, None), (1, 3, "assistant", "é🙂"), (2, 0, "user", "x")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for row in chat.conversation_digests(turns).collect():
+        own = [(role or "", text or "") for _, _, role, text in sorted((r for r in rows if r[0] == row.conv_id), key=lambda r: r[1])]
+        loss = "".join(text for role, text in own if role == "assistant")
+        assert (row.n_turns, row.loss_chars, row.loss_sha256) == (len(own), len(loss), sha(loss))
+        assert row.turns_sha256 == sha("".join(f"{role}\n{text}\n" for role, text in own))
+
+
 def test_typed_parts(spark):
     blank = dict(text=None, ref=None, width=None, height=None, seconds=None, pages=None)
     parts = [

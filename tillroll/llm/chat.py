@@ -157,9 +157,16 @@ def read_turns(formatted: Column) -> Column:
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Digests of each conversation as read back from its formatted string."""
-    read = format_conversations(turns).withColumn("turns", read_turns(F.col("formatted")))
-    trained = F.transform(F.filter(F.arrays_zip("turns", "bodies"), lambda x: x.bodies.loss), lambda x: x.turns.text)
+    """Digests of each conversation as read back from its formatted string.
+
+    Each text is formatted as a message of one part.  The trained text is what
+    the loss mask's spans cut out of the string.
+    """
+    part = F.struct(F.lit("text").alias("kind"), F.coalesce("text", F.lit("")).alias("text"), *(F.lit(None).alias(c) for c in ("ref", "width", "height", "seconds", "pages")))
+    messages = turns.select("conv_id", "turn", "role", F.array(part).cast(PARTS_TYPE).alias("parts"))
+    read = format_conversations(messages, parts="parts").withColumn("turns", read_turns(F.col("formatted")))
+    cut = lambda span: unescape(F.substring("formatted", span.start + 1, span["length"]))
+    trained = F.transform(F.filter("bodies", lambda span: span.loss), cut)
     digest = lambda text: F.sha2(text.cast("binary"), 256)
     return read.withColumn("loss_text", F.array_join(trained, "")).select(
         "conv_id",

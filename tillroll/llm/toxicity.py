@@ -102,7 +102,8 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", key: st
     labelled = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
     share = min(1.0, settings.sample_size / max(1, labelled.count()))
     draw = F.xxhash64("key", F.lit("sample"))
-    sample = labelled.where(F.pmod(draw, F.lit(1_000_000)) < int(share * 1_000_000))
+    # Hashes are spread evenly over all 64-bit integers.
+    sample = labelled.where(draw <= int(min(share * 2.0**64 - 2.0**63, 2**63 - 1)))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learner = FtrlLearner(settings)
