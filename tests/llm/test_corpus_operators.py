@@ -75,12 +75,47 @@ def test_large_nodes_branch_differently():
     assert (roots[:1000] == roots[1000:]).all() and len(set(roots)) == 1000
 
 
+def template_pages(pages: int, template: int = 250, own: int = 50) -> tuple[np.ndarray, np.ndarray]:
+    """Made-up sets that share most tokens; every tenth is a copy of the one before it, but for a few tokens."""
+    draw = np.random.default_rng(3)
+    shared, sets = draw.integers(0, 2**63, template, np.uint64), []
+    for i in range(pages):
+        special = draw.integers(0, 2**63, own, np.uint64)
+        if i % 10 == 9:
+            special[5:] = sets[-1][template + 5 :]
+        sets.append(np.concatenate([shared, special]))
+    return np.concatenate(sets), np.arange(pages + 1) * (template + own)
+
+
+def test_duplicates_among_pages_of_one_template():
+    hashes, first = template_pages(400)
+    sets = [set(hashes[a:b].tolist()) for a, b in zip(first[:-1], first[1:])]
+    for percent in (80, 85):
+        label = list(range(400))
+        for i, a in enumerate(sets):
+            for j in range(i):
+                if 100 * len(a & sets[j]) >= percent * len(a | sets[j]) and label[i] != label[j]:
+                    low, high = sorted((label[i], label[j]))
+                    label = [low if x == high else x for x in label]
+        for common in (1, 8, 64, 1000):
+            assert near_duplicates.exact_groups(hashes, first, percent, common).tolist() == label
+    assert len(set(label)) == 360
+
+
+def test_few_pages_of_a_template_are_compared():
+    """The partners that the index leads to stay few as the pages of a template grow."""
+    for pages in (500, 2000):
+        index = near_duplicates._SetIndex(*template_pages(pages), 80, 64)
+        assert np.searchsorted(-index.reach, -80 * 300, "right") == 0
+        index.take(np.array([8]))
+        assert index.take_partners(8).tolist() == [9]
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark, scratch):
     text, other = (" ".join(f"{w}{i}" for i in range(40)) for w in ("river", "hill"))
     docs = spark.createDataFrame([(None, text), (None, text), (1, text), (1, text), (5, text), (5, other)], "doc_id long, text string")
     docs.write.parquet(f"{scratch}/docs")
     written = spark.read.parquet(f"{scratch}/docs")
-    assert "file_path" in near_duplicates.numbered_rows(written)._jdf.queryExecution().toString()
     for source in (docs, written):
         kept = near_duplicates.near_duplicate_stage(spark, source, "")
         assert sorted(r.text for r in kept.collect()) == [other, text]
@@ -138,7 +173,7 @@ def test_packing_is_exact_and_tight(spark):
             assert p.ids_crc32 == zlib.crc32(ids[p.start : p.start + p.length].tobytes())
     check_sequences(rows, 2048)
     lengths = np.array([r.length for r in rows])
-    assert len({r.sequence_id for r in rows}) == packing.fewest_bins(lengths, 2048)
+    assert len({r.sequence_id for r in rows}) == packing.fewest_bins(np.bincount(lengths, minlength=2049)) == rows[0].fewest_sequences
 
 
 def check_sequences(rows: list, limit: int) -> None:
@@ -160,10 +195,28 @@ def test_groups_exchange_their_gaps(spark):
     mixed = packing.pack(pieces, 100, group_pieces=60).collect()
     check_sequences(mixed, 100)
     count = lambda rows: len({r.sequence_id for r in rows})
-    bound = packing.fewest_bins(np.array([r.length for r in mixed]), 100)
+    bound = mixed[0].fewest_sequences
     assert len(mixed) == 600 and bound <= count(mixed) <= bound + 3 and count(mixed) < count(alone)
 
 
+@pytest.mark.parametrize(
+    "lengths, staying",
+    [
+        ([6, 6, 6], [6, 6]),  # no packing needs fewer: certified, and one sequence is passed on
+        ([10, 4, 4, 4, 4, 4], [10]),  # not certified: only the full one stays
+    ],
+)
+def test_certified_groups_are_left_alone(spark, lengths, staying):
+    pieces = spark.createDataFrame([(n, i) for i, n in enumerate(lengths)], "length long, row long")
+    assert [r.length for r in packing._packed_groups(pieces, 1, 0, 10).where("stays").collect()] == staying
+
+
+def test_repeated_pieces_are_dealt_to_all_groups(spark):
+    pieces = spark.createDataFrame([(1, 30)] * 400, "doc_id long, length long")
+    rows = packing.pack(pieces, 100, group_pieces=50, exchanges=0).collect()
+    assert len({r.sequence_id >> 32 for r in rows}) == 8
+
+
 def test_shards_fit_and_split_only_when_full(spark):
     docs = spark.createDataFrame([(i, "x" * (i % 97)) for i in range(3000)] + [(5000, "y" * 9000), (None, None), (None, "z")], "doc_id long, text string")
     rows = sharding.shard_documents(docs.withColumn("shard", F.lit("old")), 4000).collect()

@@ -14,9 +14,10 @@ connect.  One document of each group is kept.
 3. What the sketches connect, with a wide margin, are candidate groups.
    Within each, the full sets decide, so every link is exact.
 
-Large groups are compared in blocks over many tasks.  Sets of near copies
-mostly hang on a central one, and only those that don't are compared with all
-the others.
+Pages of one template are alike without being duplicates.  They form large
+groups, in which an index of their rarer shingles finds the true duplicates
+without comparing all with all.  Groups too large for a task are compared in
+pairs of blocks.
 
 * A null or empty text has an empty set and is linked with nothing.
 * A text with fewer words than a shingle has its whole sequence as one.
@@ -178,6 +179,22 @@ class _Forest:
         return np.array([self.root(i) for i in range(len(self.parent))], np.int64)
 
 
+def _spread(at: np.ndarray, marks: np.ndarray, forest: _Forest, agreement: float) -> None:
+    """Connect members by a search that only looks at those not reached yet.
+
+    Where most are alike, as pages of one template are, the first few reach all others.
+    """
+    while len(at):
+        reached, at = [int(at[0])], at[1:]
+        while reached and len(at):
+            member = reached.pop()
+            alike = (marks[at] == marks[member]).mean(1) >= agreement
+            found = at[alike].tolist()
+            forest.join((member, other) for other in found)
+            reached += found
+            at = at[~alike]
+
+
 def _branch(at: np.ndarray, marks: np.ndarray, forest: _Forest, settings: JoinSettings, node: int, level: int = 0) -> None:
     """Connect the similar members of a node.
 
@@ -186,10 +203,11 @@ def _branch(at: np.ndarray, marks: np.ndarray, forest: _Forest, settings: JoinSe
     while len(at) > settings.small_node:
         # Members close to a pivot leave with it.  Whatever is similar to one of them is not
         # far from the pivot either (the distance is a metric) and has been connected to it.
+        not_far = settings.near_agreement + settings.min_agreement - 1
         near = (marks[at] == marks[at[0]]).mean(1)
-        forest.join((int(at[0]), int(b)) for b in at[near >= settings.near_agreement + settings.min_agreement - 1])
+        forest.join((int(at[0]), int(b)) for b in at[near >= not_far])
         left = at[near < settings.near_agreement]
-        if 10 * len(left) > 9 * len(at) and 3 * level + 3 <= settings.sketch_bytes:
+        if 10 * len(left) > 9 * len(at):
             # Hardly any: branch on three further minwise tokens, if they tell the members apart.
             children = []
             places = np.argsort(mix(np.arange(settings.sketch_bytes, dtype=np.uint64) ^ np.uint64(node % 2**64)))
@@ -197,10 +215,13 @@ def _branch(at: np.ndarray, marks: np.ndarray, forest: _Forest, settings: JoinSe
                 token = marks[left, place]
                 order = np.argsort(token, kind="stable")
                 children += np.split(left[order], np.flatnonzero(np.diff(token[order])) + 1)
-            if 2 * max(map(len, children)) <= len(left):
-                for child in children:
-                    _branch(child, marks, forest, settings, node, level + 1)
+            if 2 * max(map(len, children), default=len(left)) > len(left):
+                # They share most tokens: one loose group, within which the full sets decide.
+                _spread(at, marks, forest, not_far)
                 return
+            for child in children:
+                _branch(child, marks, forest, settings, node, level + 1)
+            return
         at = left
     for lag in range(1, len(at)):
         alike = (marks[at[lag:]] == marks[at[:-lag]]).mean(1) >= settings.min_agreement
@@ -239,29 +260,81 @@ def candidate_links(classes: DataFrame, settings: JoinSettings) -> DataFrame:
     return placed.select(*group, "key", "sketch").mapInArrow(compare, f"node {kind}, root {kind}")
 
 
-def exact_groups(hashes: np.ndarray, first: np.ndarray, min_percent: int) -> np.ndarray:
-    """The smallest position that each set is connected with, by links on full sets."""
-    n, sizes = len(first) - 1, np.diff(first)
-    tokens, ids, often = np.unique(hashes, return_inverse=True, return_counts=True)
-    shared = often[ids] > 1  # the others are in no intersection
-    rows = np.repeat(np.arange(n), sizes)[shared]
-    ids = ids[shared]
-    begin = np.searchsorted(rows, np.arange(n + 1))
-    present = np.zeros(len(tokens), bool)
-    label = np.arange(n)
-    centre = int(np.argmax(np.bincount(rows, often[ids], n) / np.maximum(sizes, 1))) if n else 0
-    for i in [centre, *range(n)]:
-        if i != centre and label[i] == label[centre]:
-            continue  # a link to anything outside the central group is found from there
-        own = ids[begin[i] : begin[i + 1]]
-        present[own] = True
-        common = np.bincount(rows, present[ids], n).astype(np.int64)
-        present[own] = False
-        linked = 100 * common >= min_percent * (sizes + sizes[i] - common)
-        linked[i] = True
-        joined = np.unique(label[linked])
-        if len(joined) > 1:
-            label[np.isin(label, joined)] = joined[0]
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions ``starts[k]`` up to ``starts[k] + lengths[k]``, one range after the other."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
+
+
+class _SetIndex:
+    """Finds the sets that reach ``min_percent`` similarity with a given one, without looking at most others.
+
+    Tokens that many sets hold, such as a page template's, are only counted.
+    Where these alone can't reach the threshold, two similar sets must share a
+    rarer token, so an index of the rarer ones leads to all partners.
+    """
+
+    def __init__(self, hashes: np.ndarray, first: np.ndarray, min_percent: int, common_sets: int) -> None:
+        _, self.ids, self.often = np.unique(hashes, return_inverse=True, return_counts=True)
+        self.first, self.sizes, self.percent = first, np.diff(first), min_percent
+        rows = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        self.holders = rows[np.argsort(self.ids, kind="stable")]
+        self.begins = np.cumsum(self.often) - self.often
+        self.rare = (self.often > 1) & (self.often <= common_sets)
+        self.common = np.bincount(rows, self.often[self.ids] > common_sets, len(self.sizes)).astype(np.int64)
+        self.present = np.zeros(len(self.often), bool)
+        self.unseen, self.left = np.ones(len(self.sizes), bool), len(self.sizes)
+        # Sets in falling order of how large a partner their common tokens alone could match.
+        reach = (100 + min_percent) * self.common - min_percent * self.sizes
+        self.by_reach = np.argsort(-reach, kind="stable")
+        self.reach = reach[self.by_reach]
+
+    def _enough(self, i: int, others: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        return (100 + self.percent) * shared >= self.percent * (self.sizes[i] + self.sizes[others])
+
+    def take_partners(self, i: int) -> np.ndarray:
+        """The similar sets not taken before."""
+        own = self.ids[self.first[i] : self.first[i + 1]]
+        rare = own[self.rare[own]]
+        holders = self.holders[_ranges(self.begins[rare], self.often[rare])]
+        others, shared = np.unique(holders[self.unseen[holders]], return_counts=True)
+        others = others[self._enough(i, others, shared + np.minimum(self.common[i], self.common[others]))]
+        alike = self.by_reach[: np.searchsorted(-self.reach, -self.percent * self.sizes[i], "right")]
+        alike = alike[self.unseen[alike]]
+        others = np.union1d(others, alike[self._enough(i, alike, np.minimum(self.common[i], self.common[alike]))])
+        self.present[own] = True
+        sums = np.concatenate([[0], np.cumsum(self.present[self.ids[_ranges(self.first[others], self.sizes[others])]])])
+        self.present[own] = False
+        ends = np.cumsum(self.sizes[others])
+        shared = sums[ends] - sums[ends - self.sizes[others]]
+        found = others[self._enough(i, others, shared) & (shared > 0)]
+        self.take(found)
+        return found
+
+    def take(self, sets: np.ndarray) -> None:
+        self.unseen[sets] = False
+        self.left -= len(sets)
+        if 2 * self.left < len(self.by_reach):
+            still = self.unseen[self.by_reach]
+            self.by_reach, self.reach = self.by_reach[still], self.reach[still]
+
+
+def exact_groups(hashes: np.ndarray, first: np.ndarray, min_percent: int, common_sets: int = 64) -> np.ndarray:
+    """The smallest position that each set is connected with, by links on full sets.
+
+    Tokens in more than ``common_sets`` sets are left out of the index; this changes the time, not the result.
+    """
+    index = _SetIndex(hashes, first, min_percent, common_sets)
+    label = np.arange(len(first) - 1)
+    for start in range(len(label)):
+        if not index.unseen[start]:
+            continue
+        index.take(np.array([start]))
+        reached = [start]
+        while reached:
+            found = index.take_partners(reached.pop())
+            label[found] = start
+            reached += found.tolist()
     return label
 
 
@@ -318,20 +391,10 @@ def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def numbered_rows(docs: DataFrame) -> DataFrame:
-    """The columns as ``column_0`` and so on, and a unique number ``row`` that stays the same in every scan.
-
-    Rows of Parquet files are numbered by file and place; any other table is checkpointed with its numbers.
-    """
+    """The columns as ``column_0`` and so on, and a unique number ``row``, checkpointed so that it stays the same."""
+    checkpoint_root(docs.sparkSession)
     columns = [F.col(f"`{c}`").alias(f"column_{i}") for i, c in enumerate(docs.columns)]
-    source = docs._jdf.queryExecution().analyzed()
-    if not (source.children().isEmpty() and source.simpleString(1).endswith(" parquet")):
-        checkpoint_root(docs.sparkSession)
-        return docs.select(*columns, F.monotonically_increasing_id().alias("row")).checkpoint()
-    place = docs.metadataColumn("_metadata")
-    files = sorted(r.file for r in docs.select(place["file_path"].alias("file")).distinct().collect())
-    numbers = docs.sparkSession.createDataFrame([(f, i << 40) for i, f in enumerate(files)], "file string, before long")
-    placed = docs.select(*columns, place["file_path"].alias("file"), place["row_index"].alias("at"))
-    return placed.join(F.broadcast(numbers), "file").withColumn("row", F.col("before") + F.col("at")).drop("file", "before", "at")
+    return docs.select(*columns, F.monotonically_increasing_id().alias("row")).checkpoint()
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

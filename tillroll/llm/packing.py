@@ -6,9 +6,11 @@ may be shorter; nothing else is cut.
 
 The pieces are dealt into random groups, and each group is packed by best-fit
 decreasing.  Dual-feasible functions then give a lower bound on the number of
-sequences the group needs: a group that meets it is certified and done.  The
-others keep their full sequences; the documents of those with gaps are dealt
-anew, mixed across groups, and packed again, as long as that saves sequences.
+sequences the group needs: a group that meets it is certified and keeps its
+sequences, but for the one with the largest gap, which every group has left
+over.  The others keep only their full sequences.  The remaining documents are
+dealt anew, mixed across groups, and packed again, until the sequences meet
+the lower bound of all pieces or a round saves nothing.
 
 * A null or empty text is one piece of the separator alone.
 * Repeated documents are packed each for itself.
@@ -128,14 +130,14 @@ def best_fit_decreasing(lengths: np.ndarray, limit: int) -> tuple[np.ndarray, np
     return bins, offsets, np.array(gaps, np.int64)
 
 
-def fewest_bins(lengths: np.ndarray, limit: int) -> int:
-    """A lower bound on the number of bins, by dual-feasible functions.
+def fewest_bins(counts: np.ndarray) -> int:
+    """A lower bound on the number of bins for ``counts[l]`` pieces of each length l up to a bin's, by dual-feasible functions.
 
     For each threshold t up to half a bin, lengths over limit - t count as a
     whole bin, those below t as nothing, and the rest as they are.  No bin can
     then hold more than one whole, so the sum bounds the bins from below.
     """
-    counts = np.bincount(lengths, minlength=limit + 1)
+    limit = len(counts) - 1
     numbers = np.cumsum(counts)
     sums = np.cumsum(counts * np.arange(limit + 1))
     t = np.arange(limit // 2 + 1)
@@ -144,54 +146,64 @@ def fewest_bins(lengths: np.ndarray, limit: int) -> int:
     return int(np.max(whole + -(-middle // limit)))
 
 
-def pack(pieces: DataFrame, limit: int = SEQUENCE_LENGTH, group_pieces: int = GROUP_PIECES, exchanges: int = EXCHANGES) -> DataFrame:
-    """The pieces with ``sequence_id`` and ``offset``.  Needs a column ``length`` of 1 to ``limit``.
+def _packed_groups(pieces: DataFrame, groups: int, number: int, limit: int) -> DataFrame:
+    """The pieces, dealt into groups by ``row`` and ``number``, with ``sequence_id``, ``offset``, and whether the sequence is to stay.
 
     A sequence's id tells the round, the group and the bin.
     """
-    spark = pieces.sparkSession
-    checkpoint_root(spark)
-    own = pieces.columns
-    made = [T.StructField(name, T.LongType()) for name in ("sequence_id", "offset", "gap")]
-    schema = T.StructType([*pieces.schema.fields, *made, T.StructField("certified", T.BooleanType())])
-
-    def packed_in(exchange: int) -> Callable[[tuple, pa.Table], pa.Table]:
-        def packed(key: tuple, group: pa.Table) -> pa.Table:
-            group = group.select(own)
-            # The same order whenever a lost task is repeated.
-            group = group.sort_by([("length", "descending"), *((c, "ascending") for c in own if c != "length")])
-            lengths = group["length"].to_numpy()
-            bins, offsets, gaps = best_fit_decreasing(lengths, limit)
-            certified = len(gaps) <= fewest_bins(lengths, limit)
-            first = ((exchange << 24) + key[0].as_py()) << 32
-            made = (bins + first, offsets, gaps[bins], np.full(len(bins), certified))
-            for name, values in zip(("sequence_id", "offset", "gap", "certified"), made):
-                group = group.append_column(name, pa.array(values))
-            return group
-
-        return packed
-
-    done, left = [], pieces
-    n = pieces.count()
-    for exchange in range(exchanges + 1):
-        groups = max(1, math.ceil(n / group_pieces))
-        deal = F.pmod(F.xxhash64(*(f"`{c}`" for c in own), F.lit(exchange)), F.lit(groups)).alias("group")
-        result = left.select(deal, *(f"`{c}`" for c in own)).groupBy("group").applyInArrow(packed_in(exchange), schema).checkpoint()
-        # Certified groups still round up, each to a whole sequence, so with several of them gaps remain worth pooling.
-        gaps = (F.col("gap") > 0) & (~F.col("certified") if groups == 1 else F.lit(True))
-        open_pieces, space = result.where(gaps).agg(F.count("*"), F.sum(F.when(F.col("offset") == 0, F.col("gap")))).first()
-        if groups == 1 or exchange == exchanges or (space or 0) < limit:
-            done.append(result)
+
+    def packed(key: tuple, group: pa.Table) -> pa.Table:
+        # The same order whenever a lost task is repeated.
+        group = group.drop(["group"]).sort_by([("length", "descending"), ("row", "ascending")])
+        lengths = group["length"].to_numpy()
+        bins, offsets, gaps = best_fit_decreasing(lengths, limit)
+        stays = gaps == 0
+        if len(gaps) <= fewest_bins(np.bincount(lengths, minlength=limit + 1)):
+            stays = np.arange(len(gaps)) != np.argmax(gaps)
+        first = ((number << 24) + key[0].as_py()) << 32
+        for name, values in (("sequence_id", bins + first), ("offset", offsets), ("stays", stays[bins])):
+            group = group.append_column(name, pa.array(values))
+        return group
+
+    made = [T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType()), T.StructField("stays", T.BooleanType())]
+    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("row", F.lit(number)), F.lit(groups)))
+    return dealt.groupBy("group").applyInArrow(packed, T.StructType([*pieces.schema.fields, *made])).checkpoint()
+
+
+def pack(pieces: DataFrame, limit: int = SEQUENCE_LENGTH, group_pieces: int = GROUP_PIECES, exchanges: int = EXCHANGES) -> DataFrame:
+    """The pieces with ``sequence_id``, ``offset`` and ``fewest_sequences``, which no packing of them all can go below.
+
+    Needs a column ``length`` of 1 to ``limit``.
+    """
+    checkpoint_root(pieces.sparkSession)
+    own = [f"`{c}`" for c in pieces.columns]
+    pieces = pieces.select(F.struct(*own).alias("piece"), F.col("length").cast("long").alias("length"), F.monotonically_increasing_id().alias("row")).checkpoint()
+    counts = np.zeros(limit + 1, np.int64)
+    for length, count in pieces.groupBy("length").count().collect():  # a row per length at most
+        counts[length] = count
+    fewest = fewest_bins(counts)
+
+    opens = F.count_if(F.col("offset") == 0)  # one piece of each sequence
+    result = _packed_groups(pieces, max(1, math.ceil(int(counts.sum()) / group_pieces)), 0, limit)
+    sequences, kept = result.agg(opens).first()[0], []
+    for exchange in range(1, exchanges + 1):
+        if sequences <= fewest:
+            break
+        left = result.where(~F.col("stays"))
+        n, before = left.agg(F.count("*"), opens).first()
+        again = _packed_groups(left.select(*pieces.columns), max(1, math.ceil(n / group_pieces)), exchange, limit)
+        saved = before - again.agg(opens).first()[0]
+        if saved <= 0:
             break
-        done.append(result.where(~gaps))
-        left, n = result.where(gaps).select(*own), open_pieces
-    return functools.reduce(DataFrame.unionAll, done).drop("gap", "certified")
+        kept.append(result.where("stays"))
+        result, sequences = again, sequences - saved
+    placed = functools.reduce(DataFrame.unionAll, [*kept, result])
+    return placed.select("piece.*", "sequence_id", "offset", F.lit(fewest).cast("long").alias("fewest_sequences"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str, key: str = "doc_id", text: str = "text", limit: int = SEQUENCE_LENGTH) -> DataFrame:
     """Every piece of every document with its place in a sequence of ``limit`` tokens."""
-    checkpoint_root(docs.sparkSession)
-    return pack(tokenized_pieces(docs, tokenizer_dir, key, text, limit).checkpoint(), limit)
+    return pack(tokenized_pieces(docs, tokenizer_dir, key, text, limit), limit)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
