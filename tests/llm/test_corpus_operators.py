@@ -131,7 +131,7 @@ def test_benchmark_items_are_found_despite_replaced_words(spark):
     draw = random.Random(5)
     word = lambda: f"t{draw.randrange(3000)}"
     items = [[word() for _ in range(30)] for _ in range(40)]
-    texts, leaked = [None, "", "t1 t2"], set()
+    texts, leaked = [None, "", "t1 t2"], {(2, 98)}
     for k, item in enumerate(items):
         filler = lambda: [word() for _ in range(50)]
         copy = list(item)
@@ -155,6 +155,23 @@ def test_benchmark_items_are_found_despite_replaced_words(spark):
     assert decontamination.benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_literally(spark):
+    texts = {
+        1: "We asked: what is the capital of Peru? Nobody knew.",
+        2: "We asked what was the capital of Peru and nobody knew.",
+        3: "Quiz\n Name  three rivers! \nThank you",
+        4: "Please name three rivers of this country",
+        5: "Name three rivers",
+        6: "name\nthree rivers",
+        7: None,
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "What is the capital of Peru?"), (2, "Name three rivers."), (3, ""), (4, None)], "item_id long, text string")
+    found = decontamination.benchmark_overlaps(docs, items).collect()
+    assert sorted((r.doc_id, r.item, r.agreeing, r.compared) for r in found) == [(1, 1, 6, 6), (3, 2, 3, 3), (5, 2, 3, 3)]
+    assert sorted(r.doc_id for r in decontamination.without_benchmark(docs, items).collect()) == [2, 4, 6, 7]
+
+
 def test_packing_is_exact_and_tight(spark):
     folder = os.environ["TOKENIZER_DIR"]
     texts = [None, "", "a<|endoftext|>b", " " * 300_000 + "x", "word " * 9000, *(" ".join(["some text"] * n) for n in range(1, 400, 7))]
@@ -257,6 +274,44 @@ def test_urls_follow_the_longest_rule_then_the_reputation(spark):
     assert [tuple(r) for r in split.collect()] == [("co.uk", "b.co.uk"), ("com", "x.com"), ("com", "x.com"), ("com", "com"), ("", "")]
 
 
+def plain_reputation(outcomes: list[tuple[str, bool | None]], levels: dict[str, tuple[str, str]]) -> dict[str, tuple[float, float]]:
+    """Mean and lower bound per host, level by level; ``levels`` has each host's domain and suffix."""
+    known = [bad for _, bad in outcomes if bad is not None]
+    mean = {"": (sum(known) + 0.5) / (len(known) + 1)}
+    path = {h: ("", "suffix " + s, "domain " + d, "host " + h) for h, (d, s) in levels.items()}
+    for level in (1, 2, 3):
+        counts = {path[h][level]: [0, 0, mean[path[h][level - 1]]] for h in levels}
+        for host, bad in outcomes:
+            counts[path[host][level]][0] += bad is not None
+            counts[path[host][level]][1] += bad or 0
+        some = [c for c in counts.values() if c[0]]
+        x, pages = sum((b - n * p) ** 2 / (n * p * (1 - p)) for n, b, p in some), sum(c[0] for c in some)
+        weight = 1 / min(max((x - len(some)) / (pages - len(some)), 0.001), 0.5) - 1
+        mean |= {group: (b + weight * p) / (n + weight) for group, (n, b, p) in counts.items()}
+    result = {}
+    for h in levels:
+        m, n = mean["host " + h], counts["host " + h][0]
+        result[h] = m, m - 1.645 * math.sqrt(m * (1 - m) / (n + weight + 1))
+    return result
+
+
+def test_bad_hosts_domains_and_suffixes_are_blocked(spark):
+    """Also hosts without an outcome of their own, by what is known of their neighbours."""
+    rates = {f"www.fine{i}.net": (20, 1) for i in range(12)} | {f"www.poor{i}.top": (20, 19) for i in range(6)}
+    rates |= {f"{h}.spam.net": (30, 30) for h in "abcd"} | {"ads.fine0.net": (40, 38)}
+    outcomes = [(host, i < bad) for host, (n, bad) in rates.items() for i in range(n)]
+    outcomes += [(host, None) for host in ("new.top", "new.spam.net", "new.net")]
+    hosts = sorted({h for h, _ in outcomes})
+    levels = {h: (".".join(h.split(".")[-2:]), h.split(".")[-1]) for h in hosts}
+    table = spark.createDataFrame(outcomes, "host string, bad boolean")
+    expected = plain_reputation(outcomes, levels)
+    found = {r.host: (r["mean"], r["low"]) for r in url_reputation.host_reputation(table).collect()}
+    assert found.keys() == expected.keys() and all(found[h] == pytest.approx(expected[h]) for h in hosts)
+    pages = spark.createDataFrame([(f"http://{h}/a",) for h in hosts], "url string")
+    blocked = {r.host for r in url_reputation.judge_urls(pages, table).where("verdict = 'block'").collect()}
+    assert blocked == {h for h in hosts if h.endswith((".top", "spam.net")) or h == "ads.fine0.net"}
+
+
 def test_language_model_scores_match_brute_force(spark):
     draw = random.Random(7)
     texts = [None, "", "solo", *(" ".join(draw.choice("a b c d e f g".split()) for _ in range(draw.randint(2, 30))) for _ in range(60)), "A zz b", "zz b"]

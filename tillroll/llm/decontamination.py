@@ -14,8 +14,9 @@ the documents, never more memory.  The documents are neither shuffled nor
 sorted.
 
 * Words are compared in lower case without punctuation.
-* An item with fewer than ``min_words`` words can't be told from chance and is never found;
-  one with fewer than a window must agree over its whole length.
+* An item with fewer words than a window must agree over its whole length.
+* One with fewer than ``min_words`` words must occur literally; with fewer than
+  ``min_run_words``, which ordinary sentences contain by chance, as a line of its own.
 * A null or empty text has no overlaps.  Repeated documents or items count each for itself.
 """
 
@@ -32,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tillroll.llm.words import mix, segments, text_blocks
+from tillroll.llm.words import Segments, mix, segments, text_blocks
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,7 @@ class SeedRules:
     window: int = 20
     min_agreement: float = 0.8
     min_words: int = 8
+    min_run_words: int = 4
     chunk_words: int = 500_000
 
 
@@ -65,6 +67,7 @@ class _Seeds:
     first: np.ndarray
     hashes: np.ndarray
     places: np.ndarray
+    masks: list[str]
 
 
 def _seed_hashes(words: np.ndarray, rows: np.ndarray, mask: str, number: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,16 +92,18 @@ def _seeds_of(items: pa.Array, texts: list[str], rules: SeedRules) -> _Seeds:
         first.extend((found.first[1:] + first[-1]).tolist())
     flat, edges = np.concatenate([*words, np.zeros(0, np.uint64)]), np.array(first)
     rows = np.repeat(np.arange(len(items)), np.diff(edges))
-    long_enough = np.diff(edges) >= rules.min_words
+    sizes = np.diff(edges)
+    # Short items have a seed of all their words.
+    masks = [*rules.masks, *("1" * n for n in np.unique(sizes[(sizes > 0) & (sizes < rules.min_words)]).tolist())]
     hashes, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for number, mask in enumerate(rules.masks):
+    for number, mask in enumerate(masks):
         h, at = _seed_hashes(flat, rows, mask, number)
-        use = long_enough[rows[at]]
+        use = (sizes >= rules.min_words if number < len(rules.masks) else sizes == len(mask))[rows[at]]
         hashes.append(h[use])
         places.append(at[use])
     h, at = np.concatenate(hashes), np.concatenate(places)
     order = np.argsort(h, kind="stable")
-    return _Seeds(items, flat, edges, h[order], at[order])
+    return _Seeds(items, flat, edges, h[order], at[order], masks)
 
 
 def _verified(words: np.ndarray, first: np.ndarray, rows: np.ndarray, at: np.ndarray, place: np.ndarray, seeds: _Seeds, rules: SeedRules) -> Iterator[tuple[int, int, int, int]]:
@@ -118,6 +123,16 @@ def _verified(words: np.ndarray, first: np.ndarray, rows: np.ndarray, at: np.nda
             yield row, number, best, int(need)
 
 
+def _whole_lines(found: Segments, at: np.ndarray, words: int) -> np.ndarray:
+    """Whether so many words from each position make up a line."""
+    breaks = np.concatenate([[0], np.cumsum(found.data == ord("\n"))])
+    rows = found.row_of()
+    new = np.ones(len(rows) + 1, bool)
+    new[1:-1] = (rows[1:] != rows[:-1]) | (breaks[found.starts[1:]] != breaks[found.ends[:-1]])
+    lines = np.cumsum(new)
+    return new[at] & new[at + words] & (lines[at] == lines[at + words - 1])
+
+
 class _Search:
     """Finds the items of one chunk in columns of texts."""
 
@@ -134,10 +149,13 @@ class _Search:
             found = segments(data, offsets, _SEPARATORS)
             rows = found.row_of()
             ats, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for number, mask in enumerate(self.rules.masks):
+            for number, mask in enumerate(seeds.masks):
                 h, at = _seed_hashes(found.hashes, rows, mask, number)
                 maybe = self.marked[h >> np.uint64(40)]
                 h, at = h[maybe], at[maybe]
+                if len(mask) < self.rules.min_run_words:
+                    whole = _whole_lines(found, at, len(mask))
+                    h, at = h[whole], at[whole]
                 low, high = np.searchsorted(seeds.hashes, h, "left"), np.searchsorted(seeds.hashes, h, "right")
                 times = high - low
                 ats.append(np.repeat(at, times))

@@ -6,7 +6,9 @@ registered domain, the domain's towards its suffix, the suffix's towards all
 pages.  Each level's prior is a beta distribution around the level above; how
 strongly it pulls is estimated from how much the groups of that level differ
 beyond chance (beta-binomial moments).  A host is blocked when even the lower
-bound of its posterior rate is above the limit.
+bound of its posterior rate is above the limit: by default the rate of bad
+pages overall, so that what is blocked is worse than the average page beyond
+doubt, and nothing is blocked where hosts don't differ.
 
 Only counts per host are combined, which are small beside the pages; the
 pages meet the verdicts in one join by host, whose hot hosts Spark can split.
@@ -109,7 +111,7 @@ def _shrunk(groups: DataFrame, key: str) -> DataFrame:
 
 
 def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
-    """Per host of ``outcomes`` (host, bad, null if unknown): pages with an outcome, posterior ``mean``, ``low`` and ``high``."""
+    """Per host of ``outcomes`` (host, bad, null if unknown): pages with an outcome, posterior ``mean``, ``low`` and ``high``, and the rate ``overall``."""
     checkpoint_root(outcomes.sparkSession)
     known = F.col("bad").isNotNull().cast("long")
     hosts = (
@@ -127,20 +129,20 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
     above = domains.select("domain", F.col("mean").alias("prior"))
     shrunk = _shrunk(hosts.join(above, "domain"), "host")
     spread = z * F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("pages") + F.col("weight") + 1))
-    return shrunk.select("host", "pages", "mean", (F.col("mean") - spread).alias("low"), (F.col("mean") + spread).alias("high"))
+    return shrunk.select("host", "pages", "mean", (F.col("mean") - spread).alias("low"), (F.col("mean") + spread).alias("high"), F.lit(overall).alias("overall"))
 
 
 def judge_urls(
-    pages: DataFrame, outcomes: DataFrame, rules: tuple[UrlRule, ...] = DEFAULT_RULES, max_bad_rate: float = 0.5, url: str = "url"
+    pages: DataFrame, outcomes: DataFrame, rules: tuple[UrlRule, ...] = DEFAULT_RULES, max_bad_rate: float | None = None, url: str = "url"
 ) -> DataFrame:
     """The pages' columns with ``host``, ``path``, ``rule``, ``verdict`` and ``bad_rate_low``, the bound that decides without a rule."""
     made = {"host", "path", "rule", "verdict", "bad_rate_low"}
     parsed = pages.select(
         *(f"`{c}`" for c in pages.columns if c.lower() not in made), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path")
     )
-    bounds = host_reputation(outcomes).select("host", F.col("low").alias("bad_rate_low"))
+    bounds = host_reputation(outcomes).select("host", F.col("low").alias("bad_rate_low"), F.coalesce(F.lit(max_bad_rate), "overall").alias("max_bad_rate"))
     found = parsed.join(bounds, "host", "left").withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
-    allow = F.coalesce("found.allow", F.col("bad_rate_low") <= max_bad_rate, F.lit(True))
+    allow = F.coalesce("found.allow", F.col("bad_rate_low") <= F.col("max_bad_rate"), F.lit(True))
     return found.select(
         *(f"`{c}`" for c in parsed.columns), F.col("found.rule").alias("rule"), F.when(allow, "allow").otherwise("block").alias("verdict"), "bad_rate_low"
     )
