@@ -251,6 +251,12 @@ def test_shards_fit_and_split_only_when_full(spark):
     assert sharding.shard_documents(docs.limit(0), 4000).count() == 0
 
 
+def test_rows_of_a_frequent_key_split(spark):
+    docs = spark.createDataFrame([(7 if i % 3 else None, f"text {i:015d}") for i in range(2000)], "doc_id long, text string")
+    rows = sharding.shard_documents(docs, 4000).collect()
+    assert len(rows) == 2000 and not any(r.oversized for r in rows)
+
+
 def test_urls_follow_the_longest_rule_then_the_reputation(spark):
     urls = [None, "no scheme", "http://Example.ORG/es/1?x", "http://a.example.org/en/12", "https://shop.com/fr/#a/b", "http://shop.com/de/", "http://x.org", "http://bad.net/a", "http://good.net/b", "q://bad.net?u=http://a.org/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("host", F.lit("?"))

@@ -11,8 +11,9 @@ as long as the number of shards, never from the documents themselves.  A
 prefix that is still too large at that depth is refined by further bits, for
 its own documents only.
 
+* The hash covers key and text, so that the many rows of a frequent or missing key can split too.
 * A null key hashes as a value of its own; a null or empty text has no bytes.
-* Rows with equal keys stay together, since no bit tells them apart: they
+* Rows equal in both stay together, since no bit tells them apart: they
   share a shard, which ``oversized`` marks if it exceeds the limit.  A single
   document above the limit does the same.
 * An empty table gives an empty result.
@@ -79,7 +80,7 @@ def shard_documents(docs: DataFrame, limit_bytes: int, key: str = "doc_id", text
     checkpoint_root(docs.sparkSession)
     made = {"bytes", "shard", "shard_bytes", "shard_documents", "oversized"}
     own = [c for c in docs.columns if c.lower() not in made]
-    hashed = F.xxhash64(F.col(key), F.col(key).isNull())
+    hashed = F.xxhash64(F.col(key), F.col(key).isNull(), F.col(text))
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
     rounds = build_directory(docs.select(hashed.alias("hash"), size.alias("bytes")).checkpoint(), limit_bytes)
     placed = docs.select(F.struct(*(f"`{c}`" for c in own)).alias("row"), hashed.alias("hash"), size.alias("bytes"))
