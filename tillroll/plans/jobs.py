@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.config import case_sensitive_session, checkpoint_root, scratch_dir
-from tillroll.operators import cleaning, lifetime_value, metrics, names, products, ranking, retention, returns, rfm, series
+from tillroll.operators import cleaning, lifetime_value, metrics, names, products, ranking, recommendations, retention, returns, rfm, series
 from tillroll.operators.sampling import sample_batches as _sample_batches
 from tillroll.plans import feed, report
 from tillroll.sources.csv import write_csv_batches as _write_csv_batches
@@ -219,6 +219,11 @@ def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.bought_together(cleaning.accepted_lines(_raw(spark, tables_dir)))
 
 
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products for each customer to buy for the first time, also as of 30 days before the last sale."""
+    return recommendations.product_recommendations(cleaning.accepted_lines(_raw(spark, tables_dir)))
+
+
 def product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units that each product is expected to sell in each of the next four weeks."""
     return products.product_demand_forecast(_clean(spark, tables_dir))
