@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from decimal import Decimal as D
 
 from tillroll.operators.names import renamed_products
@@ -62,6 +63,14 @@ def test_similar_names_equal_a_comparison_of_all(spark):
     assert found == expected and len(found) > 100
 
 
+def test_index_of_similar_names_is_never_sent_whole_to_every_task(spark):
+    # Made-up names; the index is hundreds of times as large as they are.
+    lines = spark.range(200).selectExpr("concat('PLAIN WOODEN TEA TRAY ', id * 7919) AS description", "'1' AS stock_code")
+    found = renamed_products(lines)
+    found.collect()
+    assert not re.search(r"Broadcast\w*Join \[key#", found._jdf.queryExecution().executedPlan().toString())
+
+
 def test_customers_in_any_span_of_months(spark):
     bought = {"x": (1, 2, 6), "y": (2,), "z": (1, 6), "w": (4,)}
     lines = [(c, dt.datetime(2024, m, 15)) for c, months in bought.items() for m in months] * 2 + [("v", None)]

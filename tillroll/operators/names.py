@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.config import checkpoint_root
 from tillroll.operators.cleaning import CLEAN_SALES_SQL
 
 #: Pairs of descriptions at most two characters apart, by comparing all.
@@ -43,8 +44,8 @@ def _deletions(name: Column, distance: int) -> Column:
                 ),
             )
         )
-        found = F.array_distinct(F.concat(found, fewer))
-    return F.transform(found, lambda n: F.xxhash64(n))
+        found = F.concat(found, fewer)
+    return F.array_distinct(F.transform(found, lambda n: F.xxhash64(n)))
 
 
 def _parts(name: Column, length: Column, distance: int, shifts: range) -> Column:
@@ -63,26 +64,38 @@ def renamed_products(lines: DataFrame, distance: int = 2) -> DataFrame:
     each lacks the right few characters, so they meet in an index of such
     remainders.  Two long names so close have an equal part among ``distance + 1``,
     at most ``distance`` characters off its place.  The pairs that meet are then compared exactly.
+
+    The index has hundreds of entries for each name, so an entry is only two hashes,
+    and its tasks are as many as the session's shuffle partitions, however few names there are.
     """
-    codes = lines.groupBy("description").agg(F.collect_set("stock_code").alias("codes"))
-    names = codes.select("description", "codes", plain_name(F.col("description")).alias("plain")).withColumn("length", F.char_length("plain"))
+    spark = lines.sparkSession
+    checkpoint_root(spark)
+    names = lines.where("description IS NOT NULL").groupBy("description").agg(F.collect_set("stock_code").alias("codes"))
+    names = names.withColumn("plain", plain_name(F.col("description"))).withColumn("name", F.xxhash64("plain")).checkpoint()
+    plain = names.select("name", "plain").distinct().repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "name")
+    plain = plain.withColumn("length", F.char_length("plain"))
     longest = DELETION_LENGTH + distance  # pairs across the limit meet as short ones
-    short = names.where(F.col("length") <= longest).select("description", "plain", F.explode(_deletions(F.col("plain"), distance)).alias("key"))
-    long = names.where(F.col("length") > DELETION_LENGTH)
-    by_part = long.select("description", "plain", F.explode(_parts(F.col("plain"), F.col("length"), distance, range(1))).alias("key"))
-    lengths = F.explode(F.sequence(F.col("length") - distance, F.col("length") + distance)).alias("other_length")
-    shifted = long.select("description", "plain", lengths)
-    shifted = shifted.select("description", "plain", F.explode(F.array_distinct(_parts(F.col("plain"), F.col("other_length"), distance, range(-distance, distance + 1)))).alias("key"))
+    short = plain.where(F.col("length") <= longest).select("name", F.explode(_deletions(F.col("plain"), distance)).alias("key"))
+    long = plain.where(F.col("length") > DELETION_LENGTH)
+    by_part = long.select("name", F.explode(_parts(F.col("plain"), F.col("length"), distance, range(1))).alias("key"))
+    shifted = long.select("name", "plain", F.explode(F.sequence(F.col("length") - distance, F.col("length") + distance)).alias("other_length"))
+    shifted = shifted.select("name", F.explode(F.array_distinct(_parts(F.col("plain"), F.col("other_length"), distance, range(-distance, distance + 1)))).alias("key"))
 
     def met(left: DataFrame, right: DataFrame) -> DataFrame:
-        other = right.select("key", F.col("description").alias("other_description"), F.col("plain").alias("other_plain"))
-        return left.join(other, "key").where("description <> other_description").drop("key")
+        # Spark takes an exploded table to be as small as its source and would send it to every task.
+        found = left.join(right.select("key", F.col("name").alias("other_name")).hint("merge"), "key")
+        return found.where("name <> other_name").select(F.least("name", "other_name").alias("name"), F.greatest("name", "other_name").alias("other_name"))
 
+    same = names.select("name", F.col("name").alias("other_name"))
+    pairs = met(short, short).unionByName(met(by_part, shifted)).unionByName(same).distinct()
+    other = names.select(*(F.col(c).alias(f"other_{c}") for c in names.columns))
     close = F.levenshtein("plain", "other_plain", distance)
-    pairs = met(short, short).unionByName(met(by_part, shifted)).where(close >= 0)
-    first, second = F.least("description", "other_description"), F.greatest("description", "other_description")
-    pairs = pairs.select(first.alias("description"), second.alias("other_description"), close.alias("distance")).distinct()
-    other_codes = codes.select(F.col("description").alias("other_description"), F.col("codes").alias("other_codes"))
-    return pairs.join(codes, "description").join(other_codes, "other_description").select(
-        "description", "other_description", "distance", F.arrays_overlap("codes", "other_codes").alias("same_code")
+    found = pairs.join(names, "name").join(other, "other_name").where("description <> other_description").withColumn("distance", close).where("distance >= 0")
+    # Names that differ by case or outer blanks only meet in both orders, others in one.
+    found = found.where("name <> other_name OR description < other_description")
+    return found.select(
+        F.least("description", "other_description").alias("description"),
+        F.greatest("description", "other_description").alias("other_description"),
+        "distance",
+        F.arrays_overlap("codes", "other_codes").alias("same_code"),
     )
