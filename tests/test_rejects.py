@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import duck_rows, normalize
 from tillroll.operators import cleaning
 from tillroll.operators.multiset import repeat_rows
-from tillroll.schema import RAW_COLUMNS
+from tillroll.schema import RAW_COLUMNS, RAW_SCHEMA
 from tillroll.sources.parquet import read_table
 
 REASON_SQL = """
@@ -47,3 +47,10 @@ def test_repeat_rows_spreads_large_counts(spark):
     df = spark.createDataFrame([("a", 10), ("b", 1), ("c", 0), ("d", 7)], "k string, n long")
     got = repeat_rows(df, "n", chunk=3).groupBy("k").count().collect()
     assert {r.k: r["count"] for r in got} == {"a": 10, "b": 1, "d": 7}
+
+
+def test_lines_that_fail_a_rule_are_not_shuffled(spark):
+    line = ("C1", "S", "TRAY", "1", "01/02/2024 10:00", "1,5", "7", "France")
+    cancelled = cleaning.cleaning_rejects(spark.createDataFrame([line] * 3, RAW_SCHEMA)).where("reason = 'cancelled'")
+    assert cancelled.count() == 3
+    assert "Exchange" not in cancelled._jdf.queryExecution().executedPlan().toString()
