@@ -10,7 +10,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import clean_sales
-from tillroll.operators.recommendations import product_recommendations
+from tillroll.operators.recommendations import EVERYWHERE, _first_unbought, _gap_ends, product_recommendations
 from tillroll.sources.parquet import read_table
 
 LINE = "customer_id string, stock_code string, country string, invoice_ts timestamp"
@@ -61,3 +61,13 @@ def test_offers_come_true_as_often_as_those_of_best_sellers(spark, data_dir):
     offered = {(r.customer_id, r.stock_code) for r in product_recommendations(clean).where("basis = 'held_out'").collect()}
     assert len(offered) == len(best_sellers)
     assert len(offered & bought_late) >= 0.75 * len(best_sellers & bought_late)
+
+
+def test_products_bought_far_down_the_list_are_not_sorted(spark):
+    """They can't change the offers, and frequent buyers have thousands of them."""
+    schema = "basis string, market string, stock_code string, position int, score double"
+    ranked = spark.createDataFrame([("all", EVERYWHERE, f"P{p}", p, 1.0 / p) for p in range(1, 101)], schema)
+    customers = spark.createDataFrame([("all", "7", 3, EVERYWHERE)], "basis string, customer_id string, at_most long, market string")
+    bought = customers.select("*", F.explode(F.array(*map(F.lit, ("P1", "P3", "P90")))).alias("stock_code"))
+    assert sorted(r.position for r in _gap_ends(bought, customers, ranked, 2).collect()) == [1, 3, 6]
+    assert sorted(r.stock_code for r in _first_unbought(bought, customers, ranked, 2).collect()) == ["P2", "P4"]

@@ -21,19 +21,31 @@ def _bases(clean: DataFrame, held_out_days: int) -> DataFrame:
     return based.groupBy("basis", "customer_id", F.coalesce("country", F.lit("")).alias("country"), "stock_code").agg(F.count("*").alias("lines"))
 
 
-def _first_unbought(bought: DataFrame, ranked: DataFrame, offers: int) -> DataFrame:
+def _gap_ends(bought: DataFrame, customers: DataFrame, ranked: DataFrame, offers: int) -> DataFrame:
+    """The positions at which each customer's gaps between products bought end, in each market.
+
+    Someone who has bought n products finds the offers among the first n + ``offers``
+    positions, so only products bought there count.  ``at_most`` is n or more.
+    """
+    market, customer = ["basis", "market"], ["basis", "market", "customer_id"]
+    near = F.col("position") <= F.col("at_most") + offers
+    taken = bought.join(ranked, [*market, "stock_code"]).where(near).select(*customer, "position")
+    # The end of the list, or of its part that counts, closes the last gap.
+    ends = ranked.groupBy(*market).agg((F.max("position") + 1).alias("end"))
+    last = F.least("end", F.col("at_most") + offers + 1).alias("position")
+    return taken.union(customers.join(F.broadcast(ends), market).select(*customer, last))
+
+
+def _first_unbought(bought: DataFrame, customers: DataFrame, ranked: DataFrame, offers: int) -> DataFrame:
     """For each customer and market, the best ``offers`` products that the customer hasn't bought.
 
     Between the positions of two products bought lie only products not bought,
     so these are read off the gaps and no customer meets the whole catalogue.
     """
     market, customer = ["basis", "market"], ["basis", "market", "customer_id"]
-    # The end of the list closes the last gap.
-    ends = ranked.groupBy(*market).agg((F.max("position") + 1).alias("position"))
-    taken = bought.join(ranked, [*market, "stock_code"]).select(*customer, "position")
-    closed = taken.union(bought.select(*customer).distinct().join(ends, market).select(*customer, "position"))
     in_order = Window.partitionBy(*customer).orderBy("position")
-    gaps = closed.withColumns({"after": F.lag("position", 1, 0).over(in_order), "bought": F.row_number().over(in_order) - 1})
+    ends = _gap_ends(bought, customers, ranked, offers)
+    gaps = ends.withColumns({"after": F.lag("position", 1, 0).over(in_order), "bought": F.row_number().over(in_order) - 1})
     wanted = F.least(F.col("position") - 1, F.col("bought") + offers)
     free = gaps.where(wanted > F.col("after")).select(*customer, F.explode(F.sequence(F.col("after") + 1, wanted)).alias("position"))
     return free.join(ranked, [*market, "position"]).select(*customer, "stock_code", "score")
@@ -54,10 +66,11 @@ def product_recommendations(clean: DataFrame, offers: int = 10, held_out_days: i
     checkpoint_root(clean.sparkSession)
     customer = ["basis", "customer_id"]
     lines = _bases(clean, held_out_days).checkpoint()
-    countries = lines.groupBy(*customer, "country").agg(F.sum("lines").alias("lines"))
-    home = countries.groupBy(*customer).agg(F.max_by("country", F.struct("lines", "country")).alias("country"))
+    countries = lines.groupBy(*customer, "country").agg(F.sum("lines").alias("lines"), F.count("*").alias("products"))
+    most_lines = F.max_by("country", F.struct("lines", "country")).alias("country")
+    home = countries.groupBy(*customer).agg(most_lines, F.sum("products").alias("at_most")).checkpoint()
     markets = F.explode(F.array(F.lit(EVERYWHERE), F.concat(F.lit("in "), "country"))).alias("market")
-    bought = lines.select(*customer, "stock_code").distinct().join(home, customer).select(*customer, "stock_code", markets)
+    bought = lines.select(*customer, "stock_code").distinct().join(home, customer).select(*customer, "stock_code", "at_most", markets)
 
     buyers = bought.groupBy("basis", "market", "stock_code").agg(F.count("*").alias("buyers")).checkpoint()
     wide = buyers.where(F.col("market") == EVERYWHERE)
@@ -69,6 +82,6 @@ def product_recommendations(clean: DataFrame, offers: int = 10, held_out_days: i
     ranked = scored.withColumn("position", F.row_number().over(best)).checkpoint()
 
     # A product's score in the country is the higher one, so the best of both lists are the best of all.
-    found = _first_unbought(bought, ranked, offers).groupBy(*customer, "stock_code").agg(F.max("score").alias("score"))
+    found = _first_unbought(bought, home.select(*customer, "at_most", markets), ranked, offers).groupBy(*customer, "stock_code").agg(F.max("score").alias("score"))
     chosen = Window.partitionBy(*customer).orderBy(F.desc("score"), "stock_code")
     return found.withColumn("position", F.row_number().over(chosen)).where(F.col("position") <= offers).select(*customer, "position", "stock_code")
