@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import half_up_mean, money_sum
 
 
+#: The columns that tell the rows of ``invoices`` apart.
+INVOICE_COLUMNS = ("customer_id", "country", "invoice_no", "invoice_ts")
+
+
 @dataclass(frozen=True)
 class SalesTotals:
     invoices: DataFrame
@@ -25,7 +29,7 @@ def sales_totals(clean: DataFrame) -> SalesTotals:
     """``n_lines`` counts the lines of an invoice.  Each table reads the lines once."""
     revenue = F.sum("line_total").alias("line_total")
     return SalesTotals(
-        clean.groupBy("customer_id", "country", "invoice_no", "invoice_ts").agg(revenue, F.count("line_total").alias("n_lines")),
+        clean.groupBy(*INVOICE_COLUMNS).agg(revenue, F.count("line_total").alias("n_lines")),
         clean.groupBy("country", "stock_code", "description").agg(revenue, F.sum("quantity").alias("quantity")),
     )
 

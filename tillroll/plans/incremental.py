@@ -3,10 +3,11 @@
 A delivery's lines are cleaned, and those that an earlier one already brought are dropped.
 The rest adds its totals per invoice and per product to those of earlier
 deliveries, and the tables are derived from all totals.  Earlier raw lines are
-never read again; of the clean ones, only the months that the delivery touches.
+never read again; of the clean ones, only the months of invoices that the delivery
+brings once more, since equal lines belong to one invoice.
 
 Everything is kept below one folder, by delivery number.  A delivery counts once its
-clean lines are completely written, which is the last step before the tables: one
+clean lines are marked as complete, which is the last step before the tables: one
 that fails earlier can be repeated and replaces what it left.
 """
 
@@ -19,18 +20,39 @@ from tillroll.config import checkpoint_root
 from tillroll.functions.calendar import utc_date
 from tillroll.functions.parsing import DEFAULT_TS_FORMAT
 from tillroll.operators.cleaning import clean_sales
-from tillroll.operators.totals import SalesTotals, sales_totals
+from tillroll.operators.totals import INVOICE_COLUMNS, SalesTotals, sales_totals
 from tillroll.plans.report import export_report, exported_totals
 from tillroll.schema import CLEAN_COLUMNS
-from tillroll.sources.files import exists, list_dirs
+from tillroll.sources.files import SUCCESS_FILE, exists, list_dirs, mark_complete
 
 #: Names the month of lines without a date.
 UNDATED = "undated"
 
+#: So many invoices that came again are sent to every task, which then passes on only their lines.
+FEW_INVOICES = 100_000
+
 
 def _complete(spark, folder: str) -> int:
     """How many deliveries are completely written."""
-    return sum(exists(spark, f"{delivery}/_SUCCESS") for delivery in list_dirs(spark, folder))
+    return sum(exists(spark, f"{delivery}/{SUCCESS_FILE}") for delivery in list_dirs(spark, folder))
+
+
+def _not_yet_delivered(new: DataFrame, state: str, number: int) -> DataFrame:
+    """The lines of ``new`` that none of the ``number`` earlier deliveries brought."""
+    spark = new.sparkSession
+    folders = lambda name: [f"{state}/{name}/delivery={n}" for n in range(number)]
+    same = lambda left, right, columns: [left[c].eqNullSafe(right[c]) for c in columns]
+    new = new.checkpoint()
+    delivered = spark.read.parquet(*folders("invoices"))
+    invoices = new.select(*INVOICE_COLUMNS, "month").distinct()
+    again = invoices.join(delivered, same(invoices, delivered, INVOICE_COLUMNS), "left_semi").checkpoint()
+    counts = {row.month: row["count"] for row in again.groupBy("month").count().collect()}
+    if not counts:
+        return new
+    earlier = spark.read.schema(new.schema).option("basePath", state).parquet(*folders("clean")).where(F.col("month").isin(list(counts)))
+    if sum(counts.values()) <= FEW_INVOICES:
+        earlier = earlier.join(F.broadcast(again), same(earlier, again, (*INVOICE_COLUMNS, "month")), "left_semi")
+    return new.join(earlier, same(new, earlier, (*CLEAN_COLUMNS, "month")), "left_anti")
 
 
 def add_delivery(raw: DataFrame, state_dir: str, fmt: str = DEFAULT_TS_FORMAT) -> SalesTotals:
@@ -41,18 +63,15 @@ def add_delivery(raw: DataFrame, state_dir: str, fmt: str = DEFAULT_TS_FORMAT) -
     month = F.coalesce(F.date_format(utc_date(F.col("invoice_ts")), "yyyy-MM"), F.lit(UNDATED))
     new = clean_sales(raw, fmt).withColumn("month", month)
     if number:
-        new = new.checkpoint()
-        months = [row.month for row in new.select("month").distinct().collect()]
-        folders = [f"{state}/clean/delivery={n}" for n in range(number)]
-        earlier = spark.read.schema(new.schema).option("basePath", state).parquet(*folders).where(F.col("month").isin(months))
-        same = [new[c].eqNullSafe(earlier[c]) for c in (*CLEAN_COLUMNS, "month")]
-        new = new.join(earlier, same, "left_anti").checkpoint()
-    else:
-        new = new.checkpoint()
-    totals = sales_totals(new)
+        new = _not_yet_delivered(new, state, number)
+    folder = f"{state}/clean/delivery={number}"
+    # A large month is split between tasks.  The mark of a complete table comes after the totals.
+    writer = new.hint("rebalance", F.col("month")).write.mode("overwrite").partitionBy("month")
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+    totals = sales_totals(spark.read.schema(new.schema).parquet(folder))
     for name in ("invoices", "products"):
         getattr(totals, name).write.mode("overwrite").parquet(f"{state}/{name}/delivery={number}")
-    new.repartition("month").write.mode("overwrite").partitionBy("month").parquet(f"{state}/clean/delivery={number}")
+    mark_complete(spark, folder)
     read = lambda name: spark.read.schema(getattr(totals, name).schema).parquet(*(f"{state}/{name}/delivery={n}" for n in range(number + 1)))
     return SalesTotals(read("invoices"), read("products"))
 
